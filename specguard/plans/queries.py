@@ -214,7 +214,9 @@ def order_features_daily(spark: SparkSession, data_dir: str, first_day: dt.date
 
 
 def order_features_month(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    a = default_as_of(spark, data_dir, as_of)
+    """Monthly-window features; the default as_of is the run date after the history, so the
+    window is the last history month."""
+    a = as_of if as_of is not None else history_days(spark, data_dir)[1] + dt.timedelta(days=1)
     return FT.order_features_month(typed_history(spark, data_dir), a)
 
 

@@ -280,7 +280,7 @@ ORDER_FEATURES_DAILY_SQL = _with(
 
 # Single window: lines dated as_of-30 .. first day of as_of's month (exclusive).
 ORDER_FEATURES_MONTH_SQL = _with(
-    TYPED_LINES_CTE, _AS_OF,
+    TYPED_LINES_CTE, "params AS (SELECT max(date) + 1 AS as_of FROM typed)",
     """mlines AS (SELECT t.*, p.as_of - 30 AS valid_from FROM typed t, params p
        WHERE t.date >= p.as_of - 30 AND t.date < date_trunc('month', p.as_of))""",
     "targets AS (SELECT DISTINCT order_code, p.as_of FROM mlines, params p)",
@@ -304,3 +304,164 @@ ORDER_FEATURES_FOR_ORDERS_SQL = _with(
     """vlines AS (SELECT *, date + 1 AS valid_from FROM typed UNION ALL SELECT *, date AS valid_from FROM inc)""",
     _features_sql("vlines", "targets", "0"),
 )
+
+_DAILY = f"daily AS ({ORDER_FEATURES_DAILY_SQL})"
+_STUB = """stub AS (SELECT as_of, order_code, label, (CAST(order_code AS BIGINT) % 100) / 100.0 AS score,
+                  CASE WHEN (CAST(order_code AS BIGINT) % 100) / 100.0 < 0.5 THEN 0 ELSE 1 END AS predicted
+           FROM daily)"""
+
+IP_PROFILE_DAILY_RANGE_SQL = _with(
+    TYPED_LINES_CTE,
+    "vlines AS (SELECT *, date AS valid_from FROM typed)",
+    "part AS (SELECT DISTINCT ip_address, date AS as_of FROM typed WHERE ip_address IS NOT NULL)",
+    _key_window_profile("ip", "ip_address", _IP_ATTRS, "part", "vlines"),
+    """ipf AS (
+  SELECT t.as_of, t.ip_address, count(*) AS n,""" + _WEEKS.replace("b = ", "(l.date - (t.as_of - 30)) // 7 = ") + """
+  FROM part t JOIN vlines l ON l.ip_address = t.ip_address AND l.date BETWEEN t.as_of - 30 AND t.as_of
+  GROUP BY t.as_of, t.ip_address)""",
+) + f"""
+SELECT p.as_of, p.ip_address, {", ".join(f"p.ip_{s}" for s in _IP_ATTRS)}, p.ip_std_timeutc,
+  CAST(f.n >= 2 AS INT) AS ip_suspect_30_2, CAST(f.n >= 5 AS INT) AS ip_suspect_30_5,
+  CAST(f.n >= 10 AS INT) AS ip_suspect_30_10, CAST(f.n >= 20 AS INT) AS ip_suspect_30_20,
+  f.ip_suspect_week0, f.ip_suspect_week1, f.ip_suspect_week2, f.ip_suspect_week3,
+  f.ip_suspect_week0 + f.ip_suspect_week1 + f.ip_suspect_week2 + f.ip_suspect_week3 AS ip_suspect_week_num,
+  CAST(f.ip_suspect_week0 + f.ip_suspect_week1 + f.ip_suspect_week2 + f.ip_suspect_week3 > 0 AS INT) AS ip_suspect_week
+FROM ip_prof p JOIN ipf f USING (as_of, ip_address)"""
+
+CLASS_WEIGHTS_SQL = _with(_DAILY) + """
+SELECT label, count(*) AS n, (SELECT count(*) FROM daily) / (2.0 * count(*)) AS weight FROM daily GROUP BY label"""
+
+THRESHOLD_CLASS_SQL = _with(_DAILY, _STUB) + "\nSELECT as_of, order_code, score, predicted FROM stub"
+
+ARGMAX_CLASS_SQL = _with(_DAILY, _STUB) + """
+SELECT as_of, order_code, 1.0 - score AS p0, score AS p1, CASE WHEN score > 1.0 - score THEN 1 ELSE 0 END AS predicted
+FROM stub"""
+
+CONFUSION_MATRIX_SQL = _with(_DAILY, _STUB, """
+cells AS (SELECT l.label, p.predicted FROM (VALUES (0), (1)) l(label), (VALUES (0), (1)) p(predicted)),
+counts AS (SELECT label, predicted, count(*) AS n FROM stub GROUP BY ALL)
+""") + """
+SELECT c.label, c.predicted, coalesce(n.n, 0) AS n,
+       coalesce(coalesce(n.n, 0) / nullif(sum(coalesce(n.n, 0)) OVER (PARTITION BY c.label), 0), 0.0) AS row_share
+FROM cells c LEFT JOIN counts n USING (label, predicted)"""
+
+CLASS_METRICS_SQL = _with(_DAILY, _STUB, """
+m AS (SELECT k AS class,
+        sum(CASE WHEN predicted = k AND label = k THEN 1 ELSE 0 END) AS tp,
+        sum(CASE WHEN predicted = k AND label <> k THEN 1 ELSE 0 END) AS fp,
+        sum(CASE WHEN predicted <> k AND label = k THEN 1 ELSE 0 END) AS fn,
+        avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy
+      FROM stub, (VALUES (0), (1)) v(k) GROUP BY k),
+pr AS (SELECT class, coalesce(tp / nullif(tp + fp, 0), 0.0) AS p, coalesce(tp / nullif(tp + fn, 0), 0.0) AS r,
+              tp + fn AS support, accuracy FROM m)
+""") + """
+SELECT class, p AS precision, r AS recall, coalesce(2 * p * r / nullif(p + r, 0), 0.0) AS f1, support, accuracy FROM pr"""
+
+_CURVE = _with(_DAILY, _STUB, """
+t AS (SELECT DISTINCT score AS threshold FROM stub),
+c AS (SELECT t.threshold,
+        sum(CASE WHEN s.score >= t.threshold AND s.label = 1 THEN 1 ELSE 0 END) AS tp,
+        sum(CASE WHEN s.score >= t.threshold AND s.label <> 1 THEN 1 ELSE 0 END) AS fp,
+        sum(CASE WHEN s.score < t.threshold AND s.label = 1 THEN 1 ELSE 0 END) AS fn,
+        sum(CASE WHEN s.score < t.threshold AND s.label <> 1 THEN 1 ELSE 0 END) AS tn
+      FROM t, stub s GROUP BY t.threshold)
+""")
+
+PR_CURVE_POINTS_SQL = _CURVE + """
+SELECT threshold, tp, fp, fn, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall FROM c"""
+
+ROC_POINTS_SQL = _CURVE + """
+SELECT threshold, fp / nullif(fp + tn, 0) AS fpr, tp / nullif(tp + fn, 0) AS tpr FROM c"""
+
+SCORE_HISTOGRAM_SQL = _with(_DAILY, _STUB, """
+b AS (SELECT min(score) AS lo, max(score) AS hi FROM stub),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(0, 20) r(i)),
+binned AS (SELECT CASE WHEN b.hi = b.lo THEN 0
+                       ELSE least(CAST(floor((s.score - b.lo) / ((b.hi - b.lo) / 20.0)) AS INTEGER), 19) END AS bin
+           FROM stub s, b)
+""") + """
+SELECT bins.bin, b.lo + bins.bin * ((b.hi - b.lo) / 20.0) AS lower,
+       (SELECT count(*) FROM binned x WHERE x.bin = bins.bin) AS n
+FROM bins, b"""
+
+ONE_HOT_LEVELS_SQL = _with(_DAILY, """
+lv AS (SELECT DISTINCT 'paymentmodes_group' AS column_name, paymentmodes_group AS level, 0 AS ci FROM daily
+       UNION ALL SELECT DISTINCT 'paymentstatus', paymentstatus, 1 FROM daily
+       UNION ALL SELECT DISTINCT 'sales_application', sales_application, 2 FROM daily
+       UNION ALL SELECT DISTINCT 'aff_partnername', aff_partnername, 3 FROM daily)
+""") + """
+SELECT column_name, level, column_name || '_' || level AS feature_name,
+       CAST(row_number() OVER (ORDER BY ci, level COLLATE "C") AS INTEGER) AS position FROM lv"""
+
+READ_DICTIONARIES_SQL = """
+SELECT 'feature' AS kind, feature AS name, label FROM feature_glossary
+UNION ALL SELECT 'variable', variable, label FROM variable_glossary"""
+
+READ_FEATURE_META_SQL = _with(TYPED_LINES_CTE) + """
+SELECT DISTINCT month, variable_group, trim(variable_names) AS variable_names, trim(features_name) AS features_name,
+       meaning, "values", values_types
+FROM feature_meta WHERE month = (SELECT strftime(max(date), '%Y%m') FROM typed)"""
+
+TRAINING_STATUS_SQL = _with(TYPED_LINES_CTE, """
+req AS (SELECT * FROM (VALUES ('lgb'), ('rf'), ('mlp'), ('svm'), ('dec')) v(model_type)),
+have AS (SELECT DISTINCT model_type FROM model_runs WHERE version = 'v0.0.3' AND artifact = 'model'
+         AND month = (SELECT strftime(max(date), '%Y%m') FROM typed)),
+per AS (SELECT r.model_type, h.model_type IS NOT NULL AS present FROM req r LEFT JOIN have h USING (model_type))
+""") + """
+SELECT model_type, present FROM per UNION ALL SELECT 'all', bool_and(present) FROM per"""
+
+_NEW_ONLY = _NEW_TYPED.replace("FROM new_order_lines", "FROM new_order_lines")
+_REQ = "req AS (SELECT DISTINCT trim(order_code, ' ' || chr(9) || chr(13) || chr(10)) AS order_code FROM score_requests)"
+
+LATE_LINES_REPORT_SQL = _with(_NEW_ONLY, """
+f AS (SELECT item_pk, arg_min(ts, received_at) AS ts, arg_min(date, received_at) AS date,
+             min(received_at) AS received_at FROM typed_new_all GROUP BY item_pk)
+""") + """
+SELECT date, count(*) AS n_lines,
+       sum(CASE WHEN date_diff('second', ts, received_at) > 3600 THEN 1 ELSE 0 END) AS n_late,
+       max(date_diff('second', ts, received_at)) AS max_delay_s
+FROM f GROUP BY date"""
+
+STREAM_IP_DAILY_COUNTS_SQL = _with(_NEW_ONLY) + """
+SELECT ip_address, date, count(DISTINCT item_pk) AS n_lines FROM typed_new_all
+WHERE ip_address IS NOT NULL GROUP BY ip_address, date"""
+
+LOOKUP_ORDER_KEYS_SQL = _with(_NEW_ONLY, _REQ) + """
+SELECT order_code, phone_delivery, ip_address, loyalty_number FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_code ORDER BY ts, item_pk, received_at) AS rn
+  FROM typed_new_all WHERE order_code IN (SELECT order_code FROM req)) WHERE rn = 1"""
+
+SCAN_ORDER_ITEMS_SQL = _with(_NEW_ONLY, _REQ) + """
+SELECT * EXCLUDE (fraud_check) FROM typed_new_all WHERE order_code IN (SELECT order_code FROM req)"""
+
+_HIST30 = "hist AS (SELECT t.* FROM typed t WHERE t.date >= (SELECT max(date) + 1 FROM typed) - 30 AND t.date < (SELECT max(date) + 1 FROM typed))"
+
+UNION_HISTORY_NEW_SQL = _with(TYPED_LINES_CTE, _NEW_ONLY, _REQ, _HIST30) + """
+SELECT *, 'history' AS source FROM hist
+UNION ALL
+SELECT * EXCLUDE (received_at), 'new' AS source FROM typed_new_all WHERE order_code IN (SELECT order_code FROM req)"""
+
+SCAN_RELATED_ITEMS_SQL = _with(TYPED_LINES_CTE, _NEW_ONLY, _REQ, _HIST30, """
+inc AS (SELECT * FROM typed_new_all WHERE order_code IN (SELECT order_code FROM req))
+""") + """
+SELECT * FROM hist h
+WHERE h.phone_delivery IN (SELECT phone_delivery FROM inc WHERE phone_delivery IS NOT NULL)
+   OR h.ip_address IN (SELECT ip_address FROM inc WHERE ip_address IS NOT NULL)
+   OR h.loyalty_number IN (SELECT loyalty_number FROM inc WHERE loyalty_number IS NOT NULL)"""
+
+SCAN_RELATED_ITEMS_ALL_SQL = _with(TYPED_LINES_CTE, _NEW_ONLY, _REQ, _HIST30, """
+k AS (SELECT order_code AS req_order_code, phone_delivery AS ph, ip_address AS ip, loyalty_number AS card FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_code ORDER BY ts, item_pk, received_at) AS rn
+  FROM typed_new_all WHERE order_code IN (SELECT order_code FROM req)) WHERE rn = 1 AND phone_delivery IS NOT NULL)
+""") + """
+SELECT k.req_order_code, h.* FROM hist h JOIN k ON h.phone_delivery = k.ph
+  AND (k.ip IS NULL OR h.ip_address = k.ip) AND (k.card IS NULL OR h.loyalty_number = k.card)"""
+
+MERGE_NEW_ORDER_LINES_SQL = _with(TYPED_LINES_CTE, _NEW_ONLY, """
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY received_at DESC) AS rn
+                       FROM typed_new_all) WHERE rn = 1 AND item_pk NOT IN (SELECT item_pk FROM typed))
+""") + """
+SELECT *, CAST(NULL AS TIMESTAMP) AS received_at FROM typed
+UNION ALL SELECT * EXCLUDE (rn) FROM inc"""
+
+INGEST_ORDER_LINES_SQL = TYPED_ORDER_LINES_SQL

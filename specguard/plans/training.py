@@ -41,7 +41,7 @@ from specguard.operators import encode as E
 from specguard.operators import evaluate as V
 from specguard.operators.measures import dim_consistency
 from specguard.plans import features as FT
-from specguard.session import checkpoint_root, store_root
+from specguard.session import checkpoint_root, path_exists, store_root
 
 # Model type names: the registry's short names and the estimator family they select.
 MODEL_FAMILY = {"lgb": "gbt", "gbt": "gbt", "rf": "rf", "dec": "tree", "tree": "tree", "svm": "svm", "mlp": "mlp"}
@@ -83,8 +83,10 @@ def month_range(month: str) -> tuple[dt.date, dt.date]:
 
 # ---------------------------------------------------------------- persistence helpers
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(path: str, spark: SparkSession | None = None) -> bool:
+    """A table folder is complete when Spark's success marker is present."""
+    spark = spark or SparkSession.getActiveSession()
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_once(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
@@ -335,7 +337,7 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     p = registry_path(spark, data_dir)
     schema = ("run_id bigint, model_type string, version string, month string, artifact string, path string, "
               "created_at timestamp_ntz")
-    if os.path.exists(p):
+    if path_exists(spark, p):
         return spark.read.schema(schema).parquet(p)
     return spark.createDataFrame([], schema)
 
@@ -364,7 +366,7 @@ def train_and_save(spark: SparkSession, data_dir: str, ts: TrainingSet, model_ty
     An existing saved model is loaded instead of retrained."""
     family = MODEL_FAMILY[model_type]
     path = model_dir(spark, data_dir, version, month, model_type)
-    if _done(os.path.join(path, "model", "metadata")) and is_registered(spark, data_dir, model_type, version, month):
+    if path_exists(spark, os.path.join(path, "model", "metadata")) and is_registered(spark, data_dir, model_type, version, month):
         return FittedModel.load(family, path), path
     train = ts.vectors(ts.rows.filter(F.col("split") == "train"))
     fitted = fit_model(family, train, len(ts.names))

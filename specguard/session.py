@@ -50,6 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return conf
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through Hadoop's FileSystem (local, HDFS or object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
 def store_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for saved features, scalers, models and the run registry of one data set.
 
