@@ -29,24 +29,49 @@ from specguard.schema import IP_SUSPECT_THRESHOLDS, IP_WEEK_BLOCKS, PROFILES, WI
 _SPAN = WINDOW_DAYS - 1
 
 
-def _coverage_deltas(lines: DataFrame, key: str, attrs: dict[str, str]) -> DataFrame:
-    """(key, attr, day, delta): +1 where a merged coverage run of a value starts, -1 after it ends."""
-    stacked = ", ".join(f"'{suffix}', `{src}`" for suffix, src in attrs.items())
+def _kind_attrs(kinds: list[str]) -> list[str]:
+    """Union of attribute suffixes over the kinds, in first-seen order."""
+    out: list[str] = []
+    for kind in kinds:
+        for suffix in PROFILES[kind][1]:
+            if suffix not in out:
+                out.append(suffix)
+    return out
+
+
+def _keyed(lines: DataFrame, kinds: list[str]) -> DataFrame:
+    """Lines stacked once per key kind: (kind, k, ...) with a null key dropped."""
+    keyed = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(PROFILES[kind][0]).alias("k")) for kind in kinds
+    ]))
+    return lines.select("*", keyed.alias("_kk")).select("*", "_kk.kind", "_kk.k").drop("_kk").filter(
+        F.col("k").isNotNull()
+    )
+
+
+def _coverage_deltas(keyed: DataFrame, kinds: list[str]) -> DataFrame:
+    """(kind, k, attr, day, delta): +1 where a merged coverage run of a value starts, -1
+    after it ends."""
+    pairs = []
+    for kind in kinds:
+        for suffix, src in PROFILES[kind][1].items():
+            pairs.append(F.when(F.col("kind") == kind,
+                                F.struct(F.lit(suffix).alias("attr"), F.col(src).alias("val"))))
     occ = (
-        lines.filter(F.col(key).isNotNull())
-        .select(
-            F.col(key).alias("k"),
+        keyed.select(
+            "kind", "k",
             F.col("valid_from").alias("s"),
             F.date_add(F.col("date"), _SPAN).alias("e"),
-            F.expr(f"stack({len(attrs)}, {stacked}) as (attr, val)"),
+            F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("av"),
         )
+        .select("kind", "k", "av.attr", "av.val", "s", "e")
         .distinct()
     )
-    w = Window.partitionBy("k", "attr", "val").orderBy("s", "e")
+    w = Window.partitionBy("kind", "k", "attr", "val").orderBy("s", "e")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = occ.select(
-        "k", "attr", "s",
+        "kind", "k", "attr", "s",
         F.max("e").over(before).alias("prev_end"),
         F.max("e").over(upto).alias("run_end"),
         F.lead("s").over(w).alias("next_s"),
@@ -56,90 +81,99 @@ def _coverage_deltas(lines: DataFrame, key: str, attrs: dict[str, str]) -> DataF
     ends = F.when(F.col("next_s").isNull() | (F.col("next_s") > F.col("run_end")),
                   F.struct(F.date_add(F.col("run_end"), 1).alias("day"), F.lit(-1).alias("delta")))
     return (
-        marked.select("k", "attr", F.explode(F.array(starts, ends)).alias("ev"))
+        marked.select("kind", "k", "attr", F.explode(F.array(starts, ends)).alias("ev"))
         .filter(F.col("ev").isNotNull())
-        .select("k", "attr", "ev.day", "ev.delta")
+        .select("kind", "k", "attr", "ev.day", "ev.delta")
     )
 
 
-def rolling_distinct(lines: DataFrame, targets: DataFrame, kind: str) -> DataFrame:
-    """Null-inclusive distinct counts of ``kind``'s attributes per (key, as_of) target."""
-    key, attrs = PROFILES[kind]
-    deltas = _coverage_deltas(lines, key, attrs)
-    names = F.array(*[F.lit(a) for a in attrs])
+def rolling_distinct(keyed: DataFrame, targets: DataFrame, kinds: list[str]) -> DataFrame:
+    """Null-inclusive distinct counts per (kind, k, as_of) target, one column per suffix."""
+    deltas = _coverage_deltas(keyed, kinds)
+    names = None
+    for kind in kinds:
+        arr = F.array(*[F.lit(a) for a in PROFILES[kind][1]])
+        names = F.when(F.col("kind") == kind, arr) if names is None else names.when(F.col("kind") == kind, arr)
     probes = targets.select(
-        F.col(key).alias("k"), F.explode(names).alias("attr"), F.col("as_of").alias("day"),
+        "kind", "k", F.explode(names).alias("attr"), F.col("as_of").alias("day"),
         F.lit(0).alias("delta"), F.lit(1).alias("is_target"),
     )
     events = (
         deltas.withColumn("is_target", F.lit(0))
         .unionByName(probes)
-        .groupBy("k", "attr", "day")
+        .groupBy("kind", "k", "attr", "day")
         .agg(F.sum("delta").alias("delta"), F.max("is_target").alias("is_target"))
     )
-    w = Window.partitionBy("k", "attr").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("kind", "k", "attr").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = events.withColumn("n", F.sum("delta").over(w)).filter(F.col("is_target") == 1)
-    cols = [
-        F.max(F.when(F.col("attr") == a, F.col("n"))).cast("bigint").alias(f"{kind}_{a}") for a in attrs
-    ]
-    return counts.groupBy(F.col("k").alias(key), F.col("day").alias("as_of")).agg(*cols)
+    cols = [F.max(F.when(F.col("attr") == a, F.col("n"))).cast("bigint").alias(a) for a in _kind_attrs(kinds)]
+    return counts.groupBy("kind", "k", F.col("day").alias("as_of")).agg(*cols)
 
 
-def _day_stats(lines: DataFrame, key: str) -> DataFrame:
-    """Per (key, day, valid_from): line count, mean time of day and its squared deviations."""
+def _day_stats(keyed: DataFrame) -> DataFrame:
+    """Per (kind, k, day, valid_from): line count, mean time of day, squared deviations."""
     u = F.col("timeutc") - day_number(F.col("date"))
-    return (
-        lines.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("k"), "date", "valid_from")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(u).alias("m"),
-            (F.var_pop(u) * F.count(F.lit(1))).alias("m2"),
-        )
+    return keyed.groupBy("kind", "k", "date", "valid_from").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(u).alias("m"),
+        (F.var_pop(u) * F.count(F.lit(1))).alias("m2"),
     )
 
 
-def rolling_stats(lines: DataFrame, targets: DataFrame, kind: str, with_ip_flags: bool = False) -> DataFrame:
-    """Time spread (and, for IPs, 30-day and weekly flags) per (key, as_of) target."""
-    key, _ = PROFILES[kind]
-    stats = _day_stats(lines, key)
-    t = targets.select(F.col(key).alias("k"), "as_of")
+def rolling_stats(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per (kind, k, as_of) target: time spread, 30-day line count and weekly block counts."""
+    stats = _day_stats(keyed)
+    t = targets.select("kind", "k", "as_of")
     cond = (
-        (t["k"] == stats["k"])
+        (t["kind"] == stats["kind"]) & (t["k"] == stats["k"])
         & (stats["valid_from"] <= t["as_of"])
         & (t["as_of"] <= F.date_add(stats["date"], _SPAN))
     )
-    joined = t.join(stats, cond, "inner").select(t["k"], "as_of", "date", "n", "m", "m2")
+    joined = t.join(stats, cond, "inner").select(t["kind"], t["k"], "as_of", "date", "n", "m", "m2")
     rel = (day_number(F.col("date")) - day_number(F.col("as_of"))).cast("double") + F.col("m")
-    per_target = Window.partitionBy("k", "as_of")
-    total = F.sum("n").over(per_target)
-    mean = F.sum(F.col("n") * rel).over(per_target) / total
+    per_target = Window.partitionBy("kind", "k", "as_of")
+    mean = F.sum(F.col("n") * rel).over(per_target) / F.sum("n").over(per_target)
     j = joined.withColumn("dev", F.col("m2") + F.col("n") * F.pow(rel - mean, 2))
-    aggs = [
+    block = F.floor(F.datediff(F.col("date"), F.date_sub(F.col("as_of"), _SPAN)) / F.lit(7)).cast("int")
+    agg = j.groupBy("kind", "k", "as_of").agg(
         F.sum("n").alias("n_lines"),
         F.sum("dev").alias("m2_total"),
-    ]
-    if with_ip_flags:
-        block = F.floor(F.datediff(F.col("date"), F.date_sub(F.col("as_of"), _SPAN)) / F.lit(7)).cast("int")
-        aggs += [F.sum(F.when(block == i, F.col("n")).otherwise(0)).alias(f"_b{i}") for i in range(IP_WEEK_BLOCKS)]
-    agg = j.groupBy("k", "as_of").agg(*aggs)
+        *[F.sum(F.when(block == i, F.col("n")).otherwise(0)).alias(f"_b{i}") for i in range(IP_WEEK_BLOCKS)],
+    )
     std = F.when(F.col("n_lines") > 1, F.sqrt(F.greatest(F.col("m2_total"), F.lit(0.0)) / (F.col("n_lines") - 1)))
-    out = [F.col("k").alias(key), "as_of", std.alias(f"{kind}_std_timeutc")]
+    return agg.select("kind", "k", "as_of", "n_lines", std.alias("std_timeutc"),
+                      *[f"_b{i}" for i in range(IP_WEEK_BLOCKS)])
+
+
+def rolling_profiles(lines: DataFrame, targets: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """Profiles for (kind, k, as_of) targets of several key kinds in one pipeline.
+
+    ``lines`` carry ``valid_from`` and should already be limited to the dates that can
+    reach a target. Result: kind, k, as_of, one column per attribute suffix (null where
+    the kind has no such attribute), n_lines, std_timeutc and weekly block counts."""
+    kinds = kinds or list(PROFILES)
+    keyed = _keyed(lines, kinds)
+    t = targets.select("kind", "k", "as_of").distinct()
+    distinct = rolling_distinct(keyed, t, kinds)
+    stats = rolling_stats(keyed, t)
+    return t.join(distinct, ["kind", "k", "as_of"], "left").join(stats, ["kind", "k", "as_of"], "left")
+
+
+def profile_columns(profiles: DataFrame, kind: str, with_ip_flags: bool = False) -> DataFrame:
+    """One kind's rows of :func:`rolling_profiles`, renamed to that kind's columns."""
+    key, attrs = PROFILES[kind]
+    p = profiles.filter(F.col("kind") == kind)
+    cols = [F.col("k").alias(key), "as_of"] + [F.col(a).alias(f"{kind}_{a}") for a in attrs]
+    cols.append(F.col("std_timeutc").alias(f"{kind}_std_timeutc"))
     if with_ip_flags:
-        out += [(F.col("n_lines") >= k).cast("int").alias(f"ip_suspect_30_{k}") for k in IP_SUSPECT_THRESHOLDS]
-        out += week_flag_columns([f"_b{i}" for i in range(IP_WEEK_BLOCKS)])
-        out += [F.col("n_lines").alias("ip_n_lines")]
-    return agg.select(*out)
+        cols += [(F.col("n_lines") >= k).cast("int").alias(f"ip_suspect_30_{k}") for k in IP_SUSPECT_THRESHOLDS]
+        cols += week_flag_columns([f"_b{i}" for i in range(IP_WEEK_BLOCKS)])
+    return p.select(*cols)
 
 
 def rolling_profile(lines: DataFrame, targets: DataFrame, kind: str, with_ip_flags: bool = False) -> DataFrame:
-    """Profile of ``kind`` for each distinct (key, as_of) row of ``targets``.
-
-    ``lines`` must carry ``valid_from`` and should already be limited to dates that can
-    reach a target (``min(as_of) - 30 .. max(as_of)``) so the scan prunes the rest.
-    """
+    """Profile of one ``kind`` for each distinct (key, as_of) row of ``targets``."""
     key, _ = PROFILES[kind]
-    t = targets.select(key, "as_of").filter(F.col(key).isNotNull()).distinct()
-    distinct = rolling_distinct(lines, t, kind)
-    stats = rolling_stats(lines, t, kind, with_ip_flags)
-    return t.join(distinct, [key, "as_of"], "left").join(stats, [key, "as_of"], "left")
+    t = targets.select(F.lit(kind).alias("kind"), F.col(key).alias("k"), "as_of").filter(F.col("k").isNotNull())
+    prof = rolling_profiles(lines, t, [kind])
+    return profile_columns(prof, kind, with_ip_flags)

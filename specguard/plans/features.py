@@ -27,7 +27,8 @@ from specguard.operators.measures import (
     partner_spend,
 )
 from specguard.operators.profiles import ip_flags, key_profile
-from specguard.operators.rolling import rolling_profile
+from specguard.operators.rolling import profile_columns, rolling_profiles
+from specguard.session import checkpointed
 from specguard.schema import (
     CATEGORY_COLUMNS,
     FEATURE_COLUMNS,
@@ -112,12 +113,18 @@ def features_for_targets(lines: DataFrame, order_targets: DataFrame, label: Colu
         & (t["as_of"] <= F.date_add(lines["date"], _SPAN))
     )
     order_lines = t.join(lines, cond, "inner").drop(lines["order_code"])
-    part = _order_part(order_lines, _KEYS, token)
-    profiles = {}
+    # One row per (as_of, order): small next to the lines, reused four times below.
+    part = checkpointed(_order_part(order_lines, _KEYS, token))
+    targets = None
     for kind, (key, _) in PROFILES.items():
-        targets = part.select(key, "as_of")
-        profiles[kind] = rolling_profile(lines, targets, kind, with_ip_flags=(kind == "ip")).drop("ip_n_lines")
-    return _assemble(part, profiles["ip"], profiles["phone"], profiles["loyalty"], label)
+        kt = part.select(F.lit(kind).alias("kind"), F.col(key).alias("k"), "as_of").filter(F.col("k").isNotNull())
+        targets = kt if targets is None else targets.unionByName(kt)
+    # One row per (key kind, key, as_of) the orders need; reused by the three joins.
+    prof = checkpointed(rolling_profiles(lines, targets))
+    ip = profile_columns(prof, "ip", with_ip_flags=True)
+    phone = profile_columns(prof, "phone")
+    loyalty = profile_columns(prof, "loyalty")
+    return _assemble(part, ip, phone, loyalty, label)
 
 
 def order_features_daily(typed: DataFrame, first_day: dt.date, last_day: dt.date,

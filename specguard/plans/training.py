@@ -41,7 +41,7 @@ from specguard.operators import encode as E
 from specguard.operators import evaluate as V
 from specguard.operators.measures import dim_consistency
 from specguard.plans import features as FT
-from specguard.session import checkpoint_root, path_exists, store_root
+from specguard.session import checkpointed, path_exists, store_root
 
 # Model type names: the registry's short names and the estimator family they select.
 MODEL_FAMILY = {"lgb": "gbt", "gbt": "gbt", "rf": "rf", "dec": "tree", "tree": "tree", "svm": "svm", "mlp": "mlp"}
@@ -99,12 +99,6 @@ def write_once(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # ---------------------------------------------------------------- training sets
 
 class TrainingSet:

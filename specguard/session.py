@@ -68,3 +68,10 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     base = spark.conf.get(STORE_CONF, None) or os.path.join(checkpoint_root(spark), "specguard-store")
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, tag)
+
+
+def checkpointed(df):
+    """Cut the lineage of a reused intermediate into the shared checkpoint folder (reliable
+    checkpoint: it survives the loss of the executors that computed it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
