@@ -159,9 +159,11 @@ def order_features_month(typed: DataFrame, as_of: dt.date, token: str = INTERNAL
 
 
 def latest_incoming(typed_new: DataFrame) -> DataFrame:
-    """Incoming lines with redeliveries collapsed: one row per item_pk, latest received_at."""
-    cols = [c for c in typed_new.columns if c != "item_pk"]
-    latest = typed_new.groupBy("item_pk").agg(F.max_by(F.struct(*cols), F.col("received_at")).alias("r"))
+    """Incoming lines with redeliveries collapsed: one row per item_pk, the latest
+    received_at; copies arriving at the same instant are ordered by order time, then by
+    the remaining columns, so the choice is deterministic."""
+    rest = [c for c in typed_new.columns if c not in ("item_pk", "received_at", "ts")]
+    latest = typed_new.groupBy("item_pk").agg(F.max(F.struct("received_at", "ts", *rest)).alias("r"))
     return latest.select("item_pk", "r.*").select(*typed_new.columns)
 
 

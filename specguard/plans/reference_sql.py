@@ -288,6 +288,9 @@ ORDER_FEATURES_MONTH_SQL = _with(
     _features_sql("mlines", "targets", "CASE WHEN p.fraud_check = 'YES' THEN 1 ELSE 0 END"),
 )
 
+# Order of copies of one incoming line: latest arrival, then order time, then the other columns.
+_LATEST_COPY = "received_at DESC NULLS LAST, ts DESC NULLS LAST, order_code DESC NULLS LAST, date DESC NULLS LAST, time DESC NULLS LAST, timeutc DESC NULLS LAST, paymentmodes DESC NULLS LAST, paymentstatus DESC NULLS LAST, email_account DESC NULLS LAST, email_delivery DESC NULLS LAST, user_id DESC NULLS LAST, phone_delivery DESC NULLS LAST, ward DESC NULLS LAST, ip_address DESC NULLS LAST, loyalty_account DESC NULLS LAST, loyalty_number DESC NULLS LAST, sales_application DESC NULLS LAST, order_customer_type DESC NULLS LAST, order_status DESC NULLS LAST, offer_code DESC NULLS LAST, code2_main DESC NULLS LAST, code5_main DESC NULLS LAST, aff_partnername DESC NULLS LAST, p_quantity DESC NULLS LAST, aff_commission DESC NULLS LAST, offer_final_price DESC NULLS LAST, offer_price DESC NULLS LAST, discount_amount DESC NULLS LAST, aff_est_cost DESC NULLS LAST, p_subtotal DESC NULLS LAST, p_totalprice DESC NULLS LAST, p_totalorderamount DESC NULLS LAST, fraud_check DESC NULLS LAST"
+
 _NEW_TYPED = TYPED_LINES_CTE.replace("FROM order_lines", "FROM new_order_lines").replace(
     "raw_ts AS", "raw_new AS").replace("FROM raw_ts", "FROM raw_new").replace(
     "typed AS", "typed_new_all AS").replace(
@@ -297,7 +300,7 @@ _NEW_TYPED = TYPED_LINES_CTE.replace("FROM order_lines", "FROM new_order_lines")
 ORDER_FEATURES_FOR_ORDERS_SQL = _with(
     TYPED_LINES_CTE, _NEW_TYPED,
     """inc AS (SELECT * EXCLUDE (rn, received_at) FROM (
-         SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY received_at DESC) AS rn FROM typed_new_all)
+         SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY """ + _LATEST_COPY + """) AS rn FROM typed_new_all)
        WHERE rn = 1)""",
     """req AS (SELECT DISTINCT trim(order_code, ' ' || chr(9) || chr(13) || chr(10)) AS order_code FROM score_requests)""",
     "targets AS (SELECT order_code, min(date) AS as_of FROM inc WHERE order_code IN (SELECT order_code FROM req) GROUP BY order_code)",
@@ -414,8 +417,9 @@ _NEW_ONLY = _NEW_TYPED.replace("FROM new_order_lines", "FROM new_order_lines")
 _REQ = "req AS (SELECT DISTINCT trim(order_code, ' ' || chr(9) || chr(13) || chr(10)) AS order_code FROM score_requests)"
 
 LATE_LINES_REPORT_SQL = _with(_NEW_ONLY, """
-f AS (SELECT item_pk, arg_min(ts, received_at) AS ts, arg_min(date, received_at) AS date,
-             min(received_at) AS received_at FROM typed_new_all GROUP BY item_pk)
+f AS (SELECT item_pk, ts, date, received_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY received_at, ts, date) AS rn FROM typed_new_all)
+      WHERE rn = 1)
 """) + """
 SELECT date, count(*) AS n_lines,
        sum(CASE WHEN date_diff('second', ts, received_at) > 3600 THEN 1 ELSE 0 END) AS n_late,
@@ -458,7 +462,7 @@ SELECT k.req_order_code, h.* FROM hist h JOIN k ON h.phone_delivery = k.ph
   AND (k.ip IS NULL OR h.ip_address = k.ip) AND (k.card IS NULL OR h.loyalty_number = k.card)"""
 
 MERGE_NEW_ORDER_LINES_SQL = _with(TYPED_LINES_CTE, _NEW_ONLY, """
-inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY received_at DESC) AS rn
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_pk ORDER BY """ + _LATEST_COPY + """) AS rn
                        FROM typed_new_all) WHERE rn = 1 AND item_pk NOT IN (SELECT item_pk FROM typed))
 """) + """
 SELECT *, CAST(NULL AS TIMESTAMP) AS received_at FROM typed
