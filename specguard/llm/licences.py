@@ -128,8 +128,10 @@ def scan_licences(
     names = list(naming.values())
     notice_words = [word_hashes(x.notice) for x in notices]
     # Where each key phrase stands in its notice.
-    inside = [int(index.starts(len(naming) + k, notice_words[n], np.array([0, len(notice_words[n])]))[0])
-              for k, n in enumerate(n for n, x in enumerate(notices) for _ in x.key_phrases)]
+    owners = [n for n, licence in enumerate(notices) for _ in licence.key_phrases]
+    inside = [
+        int(index.starts(len(naming) + k, notice_words[n], np.array([0, len(notice_words[n])]))[0]) for k, n in enumerate(owners)
+    ]
 
     def alike(words: np.ndarray, notice: np.ndarray, start: int) -> float:
         """Share of the notice's words that stand in the text where the notice would have them."""

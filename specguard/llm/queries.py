@@ -10,6 +10,8 @@ from specguard.llm.exact_dedup import exact_duplicates
 from specguard.llm.language import identify_languages, learn_languages
 from specguard.llm.licences import scan_licences
 from specguard.llm.mixing import mix_sources
+from specguard.llm.near_duplicates import near_duplicates
+from specguard.llm.pages import extract_main_text, train_trees
 from specguard.llm.repeats import repeated_units
 from specguard.llm.tokens import count_tokens
 
@@ -75,3 +77,17 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sentences to remove because an earlier document, or an earlier place, already has them."""
     found = repeated_units(read(spark, data_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    pages = read(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_trees(spark))
+    joined = texts.join(pages.select(F.col("page_id").alias("id"), "url"), "id")
+    return joined.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicate documents that each document belongs to."""
+    found = near_duplicates(read(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
