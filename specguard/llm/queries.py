@@ -13,6 +13,7 @@ from specguard.llm.mixing import mix_sources
 from specguard.llm.near_duplicates import near_duplicates
 from specguard.llm.pages import extract_main_text, train_trees
 from specguard.llm.repeats import repeated_units
+from specguard.llm.substrings import remove_repeats
 from specguard.llm.tokens import count_tokens
 
 
@@ -91,3 +92,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicate documents that each document belongs to."""
     found = near_duplicates(read(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document already has."""
+    found = remove_repeats(read(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )

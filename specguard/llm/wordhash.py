@@ -58,6 +58,19 @@ class _Powers:
         return cls.up, cls.down
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``run_hashes`` gets the hash of any run of bytes."""
+    up, _ = _Powers.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    return total
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end, wherever they stand."""
+    return mix((sums[end] - sums[start]) * _Powers.upto(len(sums))[1][start])
+
+
 @dataclass
 class Words:
     """The words of consecutive rows: byte positions in ``data``, hashes, and each row's first word."""
@@ -82,7 +95,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -106,10 +119,7 @@ def hashed_words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES) -
         fresh[bounds] = True
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | fresh[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | fresh[1:])) + 1
-        up, down = _Powers.upto(len(low) + 1)
-        total = np.zeros(len(low) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[low] * up[: len(low)], out=total[1:])
-        hashes = mix((total[end] - total[start]) * down[start])
+        hashes = run_hashes(prefix_hashes(low), start, end)
         yield Words(row, data, bounds, start, end, hashes, np.searchsorted(start, bounds))
 
 
