@@ -6,7 +6,8 @@ early shingle in the first order become candidates, and stay so only if they do
 bit map of odd counts then bounds how much two sets differ, and what is left is compared in full.
 
 A large group of copies would make a pair of each two of its members. So candidates are first paired
-with the smallest document of their shingle only; whoever is alike forms a group, and only documents
+with one document of their shingle only, that with the most shingles in common with others, which is
+usually the text that copies were made from; whoever is alike forms a group, and only documents
 of different groups are paired after that. No group is lost by it, since its members already hang
 together.
 """
@@ -21,19 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specguard.llm.components import connected_components
+from specguard.llm.prefilter import maybe_in
 from specguard.llm.storage import stored
 from specguard.llm.wordhash import SPACED, hashed_words, mix, shingle_hashes
 
 ORDERS = 3
-#: Slots of each order's table of shingle counts, which has a fixed size however large the corpus is.
-COUNT_BITS = 20
+#: Slots of the table of shingle counts, which has a fixed size however large the corpus is.
+COUNT_BITS = 21
 #: Rows in which one task's table of counts is passed on.
 TABLE_PARTS = 64
 
 
-def order_slots(shingles: np.ndarray, order: int) -> np.ndarray:
-    """Slot of each shingle in the table that ranks this order."""
-    return (mix(shingles + np.uint64(order)) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+def count_slots(shingles: np.ndarray) -> np.ndarray:
+    """Slot of each shingle in the table of counts."""
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,15 +47,15 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """For each order a table of how many documents have a shingle in each slot, over the whole corpus."""
+    """How often the shingles of each slot occur in documents of the whole corpus, in steps of a byte."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((ORDERS, 1 << COUNT_BITS), np.uint32)
+        total = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             held: list[np.ndarray] = []
             for shingles in shingle_sets(batch.column(0), width):
                 held.append(shingles)
-                if len(held) == 256:
+                if len(held) == 2048:
                     add(total, held)
             add(total, held)
         for k, part in enumerate(total.reshape(TABLE_PARTS, -1)):
@@ -63,8 +65,7 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
         if held:
             shingles = np.concatenate(held)
             held.clear()
-            for order in range(ORDERS):
-                total[order] += np.bincount(order_slots(shingles, order), minlength=1 << COUNT_BITS).astype(np.uint32)
+            np.add(total, np.bincount(count_slots(shingles), minlength=1 << COUNT_BITS), out=total, casting="unsafe")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -79,17 +80,19 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
 
     shape = "part long, counts binary"
     parts = texts.mapInArrow(count, shape).repartition(TABLE_PARTS, "part").mapInArrow(add_up, shape).collect()
-    ranks = np.zeros((TABLE_PARTS, ORDERS * (1 << COUNT_BITS) // TABLE_PARTS), np.uint8)
+    ranks = np.zeros((TABLE_PARTS, (1 << COUNT_BITS) // TABLE_PARTS), np.uint8)
     for row in parts:
         ranks[row["part"]] = np.frombuffer(row["counts"], np.uint8)
-    return ranks.reshape(ORDERS, -1)
+    return ranks.reshape(-1)
 
 
 def early(shingles: np.ndarray, order: int, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles, rarest first in this order, of which a similar set must have one too."""
+    """The shingles, rarest first in this order, of which a similar set must have one too.
+
+    Later orders tell counts less finely and break ties by other hashes.
+    """
     count = len(shingles) - -(-percent * len(shingles) // 100) + 1 if len(shingles) else 0
-    slots = order_slots(shingles, order)
-    return shingles[np.lexsort((mix(shingles ^ np.uint64(order)), ranks[order][slots]))[:count]]
+    return shingles[np.lexsort((mix(shingles ^ np.uint64(order)), ranks[count_slots(shingles)] >> 2 * order))[:count]]
 
 
 def odd_map(shingles: np.ndarray) -> bytes:
@@ -139,7 +142,7 @@ def _plausible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
-            for row in zip(*(batch.column(name).to_pylist() for name in ("n_a", "n_b", "others_a", "others_b", "odd_a", "odd_b"))):
+            for row in zip(*(batch.column(name).to_pylist() for name in ("n_shingles_a", "n_shingles_b", "others_a", "others_b", "odd_a", "odd_b"))):
                 n_a, n_b, others_a, others_b, odd_a, odd_b = row
                 share = all(len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) for x, y in zip(others_a, others_b))
                 good.append(share and (100 + percent) * least_difference(odd_a, odd_b) <= (100 - percent) * (n_a + n_b))
@@ -175,30 +178,37 @@ def near_duplicates(
     copies = stored(
         all_sets.join(equal.where("n > 1"), ["n_shingles", "digest"]).where("id <> first").select("id", "first"), "equal-sets"
     )
-    postings = (
-        all_sets.select("id", "early").join(copies, "id", "left_anti").select(F.explode("early").alias("shingle"), "id")
-    )
-    shared = postings.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    postings = stored(postings.join(shared.select("shingle", "low"), "shingle"), "shared-shingles")
-
-    # Full sets only of documents that share an early shingle with another one.
-    sharing = postings.select("id").distinct()
-    full = stored(source.join(sharing, "id").mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
-    traits = stored(all_sets.join(sharing, "id").select("id", "n_shingles", "others", "odd"), "candidate-summaries")
+    single = maybe_in(all_sets, "id", copies, present=False).union(maybe_in(all_sets, "id", copies).join(copies, "id", "left_anti"))
+    postings = single.select(F.explode("early").alias("shingle"), "id")
+    shared = postings.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("shingle")
+    shared = stored(shared, "shared-shingles")
+    postings = stored(maybe_in(postings, "shingle", shared).join(shared, "shingle"), "shared-postings")
+    common = postings.groupBy("id").agg(F.count("*").alias("n")).join(all_sets.select("id", "n_shingles"), "id")
+    common = common.select("id", (F.col("n") / F.col("n_shingles")).alias("share"))
+    hubs = postings.join(common, "id").groupBy("shingle").agg(F.max(F.struct("share", "id"))["id"].alias("hub"))
+    to_hub = postings.join(hubs, "shingle").where("id <> hub")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Of ``a``, ``b`` pairs those that are similar enough."""
-        near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-        side = lambda s: traits.select(
-            F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("others").alias(f"others_{s}"), F.col("odd").alias(f"odd_{s}")
-        )
-        likely = pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInArrow(_plausible(percent), f"a {kind}, b {kind}")
-        sets = lambda s: full.select(F.col("id").alias(s), F.col("shingles").alias(f"set_{s}"))
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        either = F.size("set_a") + F.size("set_b") - both
-        return likely.join(sets("b"), "b").join(sets("a"), "a").where(both * 100 >= either * percent).select("a", "b")
-
-    stars = stored(alike(postings.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()), "star-links")
+
+        def beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+            for side in ("b", "a"):
+                pairs = pairs.join(table.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            return pairs
+
+        sizes = beside(pairs, all_sets, "n_shingles")
+        sizes = sizes.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+        sizes = stored(sizes, "candidate-pairs")
+        traits = maybe_in(all_sets, "id", ends(sizes)).select("id", "others", "odd")
+        likely = stored(beside(sizes, traits, "others", "odd").mapInArrow(_plausible(percent), f"a {kind}, b {kind}"), "likely-pairs")
+        # Whole sets only of documents that are left in a pair.
+        texts = maybe_in(source, "id", ends(likely)).join(ends(likely), "id")
+        full = stored(texts.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
+        both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        either = F.size("shingles_a") + F.size("shingles_b") - both
+        return beside(likely, full, "shingles").where(both * 100 >= either * percent).select("a", "b")
+
+    stars = stored(alike(to_hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()), "star-links")
     groups = connected_components(stars)
     grouped = postings.join(groups, "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
@@ -218,6 +228,11 @@ def near_duplicates(
     return all_sets.select("id", "n_shingles").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    """All ids of ``a``, ``b`` pairs, once each."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
