@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specguard.llm.storage import stored
 from specguard.llm.wordhash import mix, prefix_hashes, run_hashes, text_slices
 
 TRIGGER_BYTES = 24
@@ -161,7 +161,7 @@ def _open_phrases(length: int, known: np.ndarray):
                 old = again[at : at + len(key)]
                 at += len(key)
                 spans = merged(who[old], (low - origin)[old], (high - origin)[old])
-                yield _batch(np.zeros(len(spans[0])), *spans, pa.nulls(len(spans[0]), pa.binary()))
+                yield _batch(spans[1], *spans, pa.nulls(len(spans[0]), pa.binary()))
                 low, high, new = low[~old], high[~old], ~old
                 size = high - low
                 offsets = np.append(0, np.cumsum(size)).astype(np.int32)
@@ -173,13 +173,18 @@ def _open_phrases(length: int, known: np.ndarray):
 
 
 def _resolve(length: int):
-    """Repeated spans among all phrases of the triggers in a partition."""
+    """Repeated spans among all phrases of the triggers in a partition, besides those known already."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held)
+        known = table.column(4).is_null()
+        yield from table.filter(known).to_batches()
+        table = table.filter(pc.invert(known))
+        if not table.num_rows:
+            return
         trigger, ids, start, end = (table.column(k).to_numpy() for k in range(4))
         phrases = table.column(4)
         whole = np.concatenate([run_hashes(prefix_hashes(data), bounds[:-1], bounds[1:]) for _, data, bounds in text_slices(phrases)])
@@ -219,9 +224,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = shared_triggers(source, length)
-    phrases = stored(source.mapInArrow(_open_phrases(length, known), _SPANS), "open-phrases")
-    resolved = phrases.where("phrase IS NOT NULL").repartition("trigger").mapInArrow(_resolve(length), _SPANS)
-    return phrases.where("phrase IS NULL").union(resolved).select("id", "start", "end")
+    phrases = source.mapInArrow(_open_phrases(length, known), _SPANS).repartition("trigger")
+    return phrases.mapInArrow(_resolve(length), _SPANS).select("id", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
