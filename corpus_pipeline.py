@@ -15,12 +15,18 @@ from specguard.llm.exact_dedup import exact_duplicates
 from specguard.llm.language import UNKNOWN, identify_languages, learn_languages
 from specguard.llm.mixing import mix_sources
 from specguard.llm.near_duplicates import near_duplicates
+from specguard.llm.prefilter import maybe_in
 from specguard.llm.storage import stored
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't among the dropped ``id`` values, with all their columns."""
-    return docs.join(dropped.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose ``doc_id`` isn't among the dropped ``id`` values, with all their columns.
+
+    Only documents that a small map of the dropped ids can't rule out are shuffled to be compared.
+    """
+    ids = stored(dropped.select(F.col("id").alias("doc_id")).distinct(), "dropped-ids")
+    kept = maybe_in(docs, "doc_id", ids, present=False)
+    return kept.union(maybe_in(docs, "doc_id", ids).join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
