@@ -28,7 +28,7 @@ def window_start(as_of: dt.date) -> dt.date:
 
 
 def window_lines(typed: DataFrame, as_of: dt.date) -> DataFrame:
-    """Typed lines dated as_of-30 .. as_of (31 days, inclusive); pushed to the scan."""
+    """Typed lines dated as_of-30 .. as_of (31 days, inclusive)."""
     return typed.filter(F.col("date").between(F.lit(window_start(as_of)), F.lit(as_of)))
 
 

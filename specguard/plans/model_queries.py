@@ -313,6 +313,14 @@ def training_status(spark: SparkSession, data_dir: str, month: str | None = None
 
 # ---------------------------------------------------------------- requests
 
+def _join_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Answers beside their requests; an order code, month or version that is null equals null."""
+    keys = ["order_code", "month", "version"]
+    right = answers.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [requests[k].eqNullSafe(right[f"_{k}"]) for k in keys]
+    return requests.join(right, same, "left").drop(*[f"_{k}" for k in keys])
+
+
 def _history_and_requests(spark: SparkSession, data_dir: str, route: str | None = None):
     typed = Q.typed_history(spark, data_dir)
     typed_new = Q.typed_incoming(spark, data_dir)
@@ -326,8 +334,7 @@ def _run_date(spark: SparkSession, data_dir: str, as_of: dt.date | None) -> dt.d
 
 def union_history_new(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     typed, typed_new, req = _history_and_requests(spark, data_dir)
-    RQ.assert_stackable(RQ.row_contract(read_table(spark, data_dir, "order_lines"),
-                                        read_table(spark, data_dir, "new_order_lines")))
+    RQ.assert_stackable(row_contract(spark, data_dir))
     hist = RQ.history_before(typed, _run_date(spark, data_dir, as_of))
     return RQ.union_history_new(hist, typed_new, req)
 
@@ -383,7 +390,8 @@ def score_orders_job(spark: SparkSession, data_dir: str, model_type: str = "lgb"
     req, (scores, details) = _scoring(spark, data_dir, "predict", model_type, True)
     reasons = S.reasons_for(details, read_table(spark, data_dir, "feature_meta"),
                             read_table(spark, data_dir, "variable_glossary"))
-    out = req.select("request_id", "order_code", "month", "version").join(scores, ["order_code", "month", "version"], "left")
+    out = req.select("request_id", "order_code", "month", "version")
+    out = _join_answers(out, scores)
     if reasons is not None:
         out = out.join(reasons, ["order_code", "version", "month"], "left")
     else:
@@ -401,7 +409,8 @@ def _explain_job(spark: SparkSession, data_dir: str, route: str, labels: str, mo
         return feature_labels(spark, data_dir, ts) if labels == "feature" else variable_labels(spark, data_dir, ts)
 
     items = S.explanation_items(details, label_table)
-    out = req.select("request_id", "order_code", "month", "version").join(scores, ["order_code", "month", "version"], "left")
+    out = req.select("request_id", "order_code", "month", "version")
+    out = _join_answers(out, scores)
     item_type = "array<struct<label:string,weight:double,value:double>>"
     if items is not None:
         out = out.join(items, ["order_code", "version", "month"], "left")

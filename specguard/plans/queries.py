@@ -18,15 +18,18 @@ from specguard.operators import profiles as P
 from specguard.plans import features as FT
 from specguard.schema import PROFILES, WINDOW_DAYS
 from specguard.sources.tables import read_table
-from specguard.sources.typed import bad_order_dates, typed_lines
+from specguard.sources.typed import bad_order_dates, lines_between, typed_lines
 
 _SPAN = WINDOW_DAYS - 1
 
 
 # ---------------------------------------------------------------- inputs and defaults
 
-def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_lines(read_table(spark, data_dir, "order_lines"))
+def typed_history(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+                  last: dt.date | None = None) -> DataFrame:
+    """Typed order history; with ``first`` and ``last`` only those days are read."""
+    raw = read_table(spark, data_dir, "order_lines")
+    return typed_lines(raw if first is None or last is None else lines_between(raw, first, last))
 
 
 def typed_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +85,14 @@ def scan_items_by_date(spark: SparkSession, data_dir: str, date_from: dt.date |
         lo, hi = history_days(spark, data_dir)
         date_from = date_from or lo
         date_to = date_to or hi + dt.timedelta(days=1)
-    t = typed_history(spark, data_dir)
-    return t.filter((F.col("date") >= F.lit(date_from)) & (F.col("date") < F.lit(date_to)))
+    return typed_history(spark, data_dir, date_from, date_to - dt.timedelta(days=1))
 
 
 def scan_items_last_month(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Lines with run_date - 30 <= date < run_date (default run date: day after the history)."""
     if run_date is None:
         run_date = history_days(spark, data_dir)[1] + dt.timedelta(days=1)
-    t = typed_history(spark, data_dir)
-    return t.filter((F.col("date") >= F.lit(run_date - dt.timedelta(days=30))) & (F.col("date") < F.lit(run_date)))
+    return typed_history(spark, data_dir, run_date - dt.timedelta(days=30), run_date - dt.timedelta(days=1))
 
 
 # ---------------------------------------------------------------- per-order operators
@@ -143,7 +144,7 @@ def distinct_with_null(spark: SparkSession, data_dir: str, columns: list[str] |
 
 def _window(spark: SparkSession, data_dir: str, as_of: dt.date | None) -> tuple[DataFrame, dt.date]:
     a = default_as_of(spark, data_dir, as_of)
-    return P.window_lines(typed_history(spark, data_dir), a), a
+    return typed_history(spark, data_dir, P.window_start(a), a), a
 
 
 def ip_profile(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -193,10 +194,7 @@ def ip_profile_daily_range(spark: SparkSession, data_dir: str, first_day: dt.dat
     from specguard.operators.rolling import rolling_profile
 
     first_day, last_day = default_range(spark, data_dir, first_day, last_day)
-    t = typed_history(spark, data_dir)
-    lines = FT.with_valid_from(
-        t.filter(F.col("date").between(F.lit(first_day - dt.timedelta(days=_SPAN)), F.lit(last_day)))
-    )
+    lines = FT.with_valid_from(typed_history(spark, data_dir, first_day - dt.timedelta(days=_SPAN), last_day))
     targets = lines.filter(F.col("date").between(F.lit(first_day), F.lit(last_day))).select(
         "ip_address", F.col("date").alias("as_of")
     )
@@ -210,14 +208,15 @@ def ip_profile_daily_range(spark: SparkSession, data_dir: str, first_day: dt.dat
 def order_features_daily(spark: SparkSession, data_dir: str, first_day: dt.date | None = None,
                          last_day: dt.date | None = None) -> DataFrame:
     first_day, last_day = default_range(spark, data_dir, first_day, last_day)
-    return FT.order_features_daily(typed_history(spark, data_dir), first_day, last_day)
+    typed = typed_history(spark, data_dir, first_day - dt.timedelta(days=_SPAN), last_day)
+    return FT.order_features_daily(typed, first_day, last_day)
 
 
 def order_features_month(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Monthly-window features; the default as_of is the run date after the history, so the
     window is the last history month."""
     a = as_of if as_of is not None else history_days(spark, data_dir)[1] + dt.timedelta(days=1)
-    return FT.order_features_month(typed_history(spark, data_dir), a)
+    return FT.order_features_month(typed_history(spark, data_dir, a - dt.timedelta(days=_SPAN), a), a)
 
 
 def order_features_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:

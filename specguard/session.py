@@ -16,15 +16,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 STORE_CONF = "specguard.store.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    b = SparkSession.builder.master(master).appName("specguard")
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Session with the recommended settings; master and partitions left out stay as submitted."""
+    b = SparkSession.builder.appName("specguard")
+    if master is not None:
+        b = b.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
@@ -36,8 +41,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
 
-    Only when no folder is configured (local runs and tests) a fresh one is created and
-    set as the checkpoint folder.
+    Only where Spark runs in one local process a fresh folder is made if none is configured.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -45,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(d.rstrip("/")) if os.path.basename(d.rstrip("/")).count("-") >= 4 else d
     conf = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = tempfile.mkdtemp(prefix="specguard-ckpt-")
     sc.setCheckpointDir(conf)
     return conf
@@ -66,7 +72,7 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     artefacts.
     """
     base = spark.conf.get(STORE_CONF, None) or os.path.join(checkpoint_root(spark), "specguard-store")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     return os.path.join(base, tag)
 
 

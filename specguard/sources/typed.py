@@ -7,6 +7,8 @@ plus quarantined rows are exactly the input rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,17 @@ def parsed_ts(order_date: Column) -> Column:
     """Strictly parsed order time (timestamp without zone), null when not parseable."""
     return F.when(
         order_date.rlike(_TS_PATTERN),
-        F.try_to_timestamp(order_date, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        order_date.try_cast("timestamp_ntz"),
     )
 
 
+def lines_between(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Raw rows whose order time text lies on the days first to last. The text sorts like the
+    time it names, so this filter reaches the scan; texts in another form are not typed anyway."""
+    text = F.col("order_date")
+    return raw.filter((text >= F.lit(first.isoformat())) & (text < F.lit((last + dt.timedelta(days=1)).isoformat())))
+
+
 def epoch_days(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 divided by 86400, without any time zone."""
     seconds = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
