@@ -6,10 +6,11 @@ early shingle in the first order become candidates, and stay so only if they do
 bit map of odd counts then bounds how much two sets differ, and what is left is compared in full.
 
 A large group of copies would make a pair of each two of its members. So candidates are first paired
-with one document of their shingle only, that with the most shingles in common with others, which is
-usually the text that copies were made from; whoever is alike forms a group, and only documents
+with one document of their shingle only, the hub: that with the most shingles in common with others,
+which is usually the text that copies were made from. Whoever is alike forms a group, and only documents
 of different groups are paired after that. No group is lost by it, since its members already hang
-together.
+together. Copies that changed too much to be linked with the hub are paired with those alone that made
+some of the same changes to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specguard.llm.components import connected_components
@@ -31,6 +32,10 @@ ORDERS = 3
 COUNT_BITS = 21
 #: Rows in which one task's table of counts is passed on.
 TABLE_PARTS = 64
+#: Where a document stands to the hub of a shingle. Two can only be linked if their places add up to FAR + NEAR:
+#: similarity keeps the triangle inequality, so nothing far from a hub is like what is linked with it.
+#: Documents near the same hub are paired by the changes they share instead.
+LINKED, NEAR, FAR, ANYWHERE = range(4)
 
 
 def count_slots(shingles: np.ndarray) -> np.ndarray:
@@ -136,15 +141,15 @@ def _summaries(width: int, percent: int, ranks: np.ndarray):
     return run
 
 
-def _plausible(percent: int):
-    """Keeps pairs that share early shingles in the other orders and differ by little enough."""
+def _plausible(percent: int, orders: int):
+    """Keeps pairs that share early shingles in so many other orders and differ by little enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for row in zip(*(batch.column(name).to_pylist() for name in ("n_shingles_a", "n_shingles_b", "others_a", "others_b", "odd_a", "odd_b"))):
                 n_a, n_b, others_a, others_b, odd_a, odd_b = row
-                share = all(len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) for x, y in zip(others_a, others_b))
+                share = all(len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) for x, y in zip(others_a[:orders], others_b))
                 good.append(share and (100 + percent) * least_difference(odd_a, odd_b) <= (100 - percent) * (n_a + n_b))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
@@ -176,58 +181,109 @@ def near_duplicates(
     # Equal sets count as one from here on.
     equal = all_sets.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = stored(
-        all_sets.join(equal.where("n > 1"), ["n_shingles", "digest"]).where("id <> first").select("id", "first"), "equal-sets"
+        all_sets.join(equal.where("n > 1"), ["n_shingles", "digest"]).where("id <> first").select("id", "digest", "first"), "equal-sets"
     )
-    single = maybe_in(all_sets, "id", copies, present=False).union(maybe_in(all_sets, "id", copies).join(copies, "id", "left_anti"))
+    single = maybe_in(all_sets, "id", copies).join(copies, ["id", "digest"], "left_anti")
+    single = maybe_in(all_sets, "id", copies, present=False).unionByName(single)
     postings = single.select(F.explode("early").alias("shingle"), "id")
     shared = postings.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("shingle")
     shared = stored(shared, "shared-shingles")
     postings = stored(maybe_in(postings, "shingle", shared).join(shared, "shingle"), "shared-postings")
-    common = postings.groupBy("id").agg(F.count("*").alias("n")).join(all_sets.select("id", "n_shingles"), "id")
-    common = common.select("id", (F.col("n") / F.col("n_shingles")).alias("share"))
-    hubs = postings.join(common, "id").groupBy("shingle").agg(F.max(F.struct("share", "id"))["id"].alias("hub"))
-    to_hub = postings.join(hubs, "shingle").where("id <> hub")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Of ``a``, ``b`` pairs those that are similar enough."""
-
-        def beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-            for side in ("b", "a"):
-                pairs = pairs.join(table.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-            return pairs
+    # Ids with several texts have no one place near a hub, so they meet all others.
+    known = all_sets.groupBy("id").agg(F.min("n_shingles").alias("n_shingles"), (F.min("digest") < F.max("digest")).alias("several"))
+    common = postings.groupBy("id").agg(F.count("*").alias("n")).join(known, "id")
+    common = common.select("id", "several", (F.col("n") / F.col("n_shingles")).alias("share"))
+    hubs = postings.join(common, "id").groupBy("shingle").agg(
+        F.max(F.struct(~F.col("several"), "share", "id")).alias("best"), F.min("id").alias("low"), F.max("id").alias("high")
+    )
+    hubs = hubs.where("low < high").select("shingle", F.col("best.id").alias("hub"))
+    to_hub = stored(postings.join(hubs, "shingle").join(common.where("several").select("id", "several"), "id", "left"), "hub-postings")
 
+    def compared(pairs: DataFrame, least: int, orders: int) -> DataFrame:
+        """Of ``a``, ``b`` pairs those with a similarity of ``least`` %, and both sets."""
         sizes = beside(pairs, all_sets, "n_shingles")
-        sizes = sizes.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+        sizes = sizes.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * least)
         sizes = stored(sizes, "candidate-pairs")
         traits = maybe_in(all_sets, "id", ends(sizes)).select("id", "others", "odd")
-        likely = stored(beside(sizes, traits, "others", "odd").mapInArrow(_plausible(percent), f"a {kind}, b {kind}"), "likely-pairs")
+        likely = beside(sizes, traits, "others", "odd").mapInArrow(_plausible(least, orders), f"a {kind}, b {kind}")
+        likely = stored(likely, "likely-pairs")
         # Whole sets only of documents that are left in a pair.
         texts = maybe_in(source, "id", ends(likely)).join(ends(likely), "id")
         full = stored(texts.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
         both = F.size(F.array_intersect("shingles_a", "shingles_b"))
         either = F.size("shingles_a") + F.size("shingles_b") - both
-        return beside(likely, full, "shingles").where(both * 100 >= either * percent).select("a", "b")
+        return beside(likely, full, "shingles").where(both * 100 >= either * least)
 
-    stars = stored(alike(to_hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()), "star-links")
+    pairs = to_hub.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    close = stored(changes(compared(pairs, max(0, 2 * percent - 100), 0), percent), "changes-to-hubs")
+    stars = close.where("linked").select("a", "b")
     groups = connected_components(stars)
-    grouped = postings.join(groups, "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
-    grouped = stored(grouped.join(mixed, "shingle"), "undecided-shingles")
-    # Each document meets the other groups of a shingle, and only then their members.
-    heads = grouped.select("shingle", F.col("component").alias("other")).distinct()
-    pairs = (
-        grouped.join(heads, "shingle")
-        .where("component < other")
-        .select("shingle", F.col("other").alias("component"), F.col("id").alias("a"))
-        .join(grouped.withColumnRenamed("id", "b"), ["shingle", "component"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    component = F.coalesce("component", "id").alias("component")
+
+    # By shingle: two documents with the same hub, unless the hub already tells that they can't be linked.
+    place = close.groupBy(F.col("a").alias("id"), F.col("b").alias("hub")).agg(F.when(F.max("linked"), LINKED).otherwise(NEAR).alias("place"))
+    place = place.union(hubs.select(F.col("hub").alias("id"), "hub", F.lit(LINKED)).distinct())
+    grouped = to_hub.join(place, ["id", "hub"], "left").join(groups, "id", "left")
+    grouped = grouped.select("shingle", "id", component, F.when(F.col("several"), ANYWHERE).otherwise(F.coalesce("place", F.lit(FAR))).alias("place"))
+    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("place").alias("z"))
+    grouped = stored(grouped.join(mixed.where(f"x < y and z >= {FAR}").select("shingle"), "shingle"), "undecided-shingles")
+    by_shingle = meetings(grouped.where(F.col("place") >= FAR), grouped, ["shingle"])
+
+    # By change: documents near the same hub, one of them not linked with it.
+    open_hubs = close.where("not linked").select("b").distinct()
+    edits = close.join(open_hubs, "b").dropDuplicates(["a", "b"]).join(groups.withColumnRenamed("id", "a"), "a", "left")
+    edits = edits.select(F.col("b").alias("hub"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"), "linked", "common", F.explode("changes").alias("change"))
+    edits = stored(edits, "changes")
+    made = edits.groupBy("hub", "change").agg(F.count("*").alias("n")).where("n > 1")
+    frequent_first = Window.partitionBy("hub", "id").orderBy(F.desc("n"), "change")
+    edits = edits.join(made, ["hub", "change"]).withColumn("telling", F.row_number().over(frequent_first) > F.col("common"))
+    edits = stored(edits.where("telling or not linked"), "shared-changes")
+    apart = edits.where("not linked").withColumn("place", F.lit(FAR))
+    by_change = meetings(apart, edits.where("linked").withColumn("place", F.lit(NEAR)), ["hub", "change"]).union(
+        meetings(apart.where("telling"), apart.where("telling"), ["hub", "change"])
     )
-    links = stars.union(alike(pairs)).union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
+
+    linked = compared(by_shingle.union(by_change).distinct(), percent, ORDERS - 1).select("a", "b")
+    links = stars.union(linked).union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
     found = connected_components(links)
     return all_sets.select("id", "n_shingles").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def changes(pairs: DataFrame, percent: int) -> DataFrame:
+    """How each set ``a`` differs from its hub ``b``: whether they are ``linked``, and the changed shingles.
+
+    Sets x and y that differ from a hub h by X and Y differ from each other by |X| + |Y| - 2 |X and Y|, which a link
+    limits to a share r of |x| + |y|. If y isn't linked with h, |Y| is over that share of |y| + |h|. So x and y
+    have more than (|X| + r (|h| - |x|)) / 2 changes in common, rounded down as ``common``. In whatever fixed order,
+    they can't all be among so many changes of X at one end: one is among the others.
+    """
+    changed = F.concat(F.array_except("shingles_a", "shingles_b"), F.array_except("shingles_b", "shingles_a"))
+    size, n, n_hub = F.size("changes"), F.size("shingles_a"), F.size("shingles_b")
+    common = F.floor((size * (100 + percent) + (n_hub - n) * (100 - percent)) / (2 * (100 + percent)))
+    linked = size * (100 + percent) <= (n + n_hub) * (100 - percent)
+    return pairs.withColumn("changes", changed).select("a", "b", linked.alias("linked"), common.alias("common"), "changes")
+
+
+def meetings(rows: DataFrame, others: DataFrame, block: list[str]) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents of one block but different groups, if their places allow a link.
+
+    Each document meets the other groups of a block, and only then their members.
+    """
+    heads = others.select(*block, F.col("component").alias("other"), F.col("place").alias("there")).distinct()
+    once = (F.col("component") < F.col("other")) | (F.col("there") < FAR)
+    met = rows.join(heads, block).where((F.col("component") != F.col("other")) & (F.col("place") + F.col("there") >= FAR + NEAR) & once)
+    met = met.select(*block, F.col("other").alias("component"), F.col("there").alias("place"), F.col("id").alias("a"))
+    met = met.join(others.select(*block, "component", "place", F.col("id").alias("b")), [*block, "component", "place"])
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Columns of both documents of each ``a``, ``b`` pair."""
+    for side in ("b", "a"):
+        pairs = pairs.join(table.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
 def ends(pairs: DataFrame) -> DataFrame:
     """All ids of ``a``, ``b`` pairs, once each."""
     return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

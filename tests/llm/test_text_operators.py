@@ -88,23 +88,43 @@ def test_fingerprints_combine():
         assert exact_dedup.combine(left[k], right[k], len(a), prime) == whole[k]
 
 
-def test_near_duplicates(docs):
-    sets = {}
-    for k, t in texts_of(docs).items():
+def near_groups(texts):
+    """Size of each document's shingle set and its group, from comparing all pairs of (id, text) rows."""
+    sets = []
+    for k, t in texts:
         words = SPACED.findall(low(t))
-        sets[k] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    group = {k: k for k in sets}
-    for _ in sets:
+        sets.append((k, {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()))
+    links = [(a, b) for a, x in sets for b, y in sets if x and 100 * len(x & y) >= 75 * len(x | y)]
+    group, before = {k: k for k, _ in sets}, None
+    while group != before:
         before = dict(group)
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
-        if before == group:
-            break
-    found = {r["id"]: (r["n_shingles"], r["component"]) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert found == {k: (len(s), group[k]) for k, s in sets.items()}
-    assert any(group[k] != k for k in group)
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    return {(k, len(s), group[k]) for k, s in sets}
+
+
+def test_near_duplicates(docs):
+    expected = near_groups(texts_of(docs).items())
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).select("id", "n_shingles", "component").collect()} == expected
+    assert any(k != group for k, _, group in expected)
+
+
+def test_near_duplicates_of_heavily_edited_copies(spark):
+    """Copies around the limit of one text, copies of copies, and ids that stand for two texts."""
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    texts = [words(120)]
+    for _ in range(160):
+        copy = list(texts[0] if rng.random() < 0.7 else rng.choice(texts))
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = words(rng.randrange(3))
+        texts.append(copy)
+    rows = [(1000 - k if k % 10 else 7 * (k % 30), " ".join(t)) for k, t in enumerate(texts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = near_groups(rows)
+    assert {tuple(r) for r in found.select("id", "n_shingles", "component").collect()} == expected
+    assert len({group for _, _, group in expected}) > 5
 
 
 def test_components_of_a_chain(spark):
