@@ -9,6 +9,7 @@ partial aggregation: every aggregate here is combined map-side before the shuffl
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def window_lines(typed: DataFrame, as_of: dt.date) -> DataFrame:
 def key_profile(lines: DataFrame, kind: str, approx_rsd: float | None = None) -> DataFrame:
     """Per key of ``kind`` ('ip', 'phone', 'loyalty'): distinct counts and time spread.
 
-    With ``approx_rsd`` the distinct counts use HyperLogLog++ sketches of that relative
-    standard deviation (still counting a null as one extra value).
+    With ``approx_rsd`` the distinct counts come from HyperLogLog sketches with at most that relative
+    standard deviation. A sketch of few values is small and exact. A null still counts as one extra value.
     """
     key, attrs = PROFILES[kind]
     aggs = []
@@ -45,7 +46,9 @@ def key_profile(lines: DataFrame, kind: str, approx_rsd: float | None = None) ->
         if approx_rsd is None:
             agg = distinct_with_null(c)
         else:
-            agg = F.approx_count_distinct(c, approx_rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
+            registers = max(4, math.ceil(2 * math.log2(1.04 / approx_rsd)))
+            sketch = F.hll_sketch_agg(c.cast("string"), F.lit(registers))
+            agg = F.hll_sketch_estimate(sketch) + F.max(F.when(c.isNull(), 1).otherwise(0))
         aggs.append(agg.cast("bigint").alias(f"{kind}_{suffix}"))
     aggs.append(F.stddev_samp("timeutc").alias(f"{kind}_std_timeutc"))
     return lines.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import typed_rows
@@ -204,3 +205,15 @@ def test_typed_lines_trim_quantity_and_fill_commission(spark):
     r = typed_lines(raw).first()
     assert (r["p_quantity"], r["aff_commission"], r["discount_amount"], r["aff_est_cost"], r["timeutc"]) == \
         (3.0, 0.0, 2.0, 0.0, dt.date(2026, 1, 1).toordinal() - dt.date(1970, 1, 1).toordinal())
+
+
+def test_approximate_profile_stays_close_at_every_size(spark):
+    """Keys with few values are counted exactly, also among many keys; a null is one more value."""
+    key, attrs = P.PROFILES["ip"]
+    rows = spark.range(60000).selectExpr("id", "if(id < 40000, id div 4, -1) as k", "if(id % 4 = 3, null, id) as v")
+    values = (F.col("v").cast("string").alias(c) for c in set(attrs.values()))
+    lines = rows.select(F.col("k").cast("string").alias(key), F.col("id").alias("timeutc"), *values)
+    name = f"ip_{next(iter(attrs))}"
+    found = {r[0]: r[1] for r in P.key_profile(lines, "ip", approx_rsd=0.01).select(key, name).collect()}
+    assert found.pop("-1") == pytest.approx(15001, rel=0.05)
+    assert len(found) == 10000 and set(found.values()) == {4}
