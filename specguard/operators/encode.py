@@ -52,21 +52,20 @@ def feature_list(levels: list[tuple[str, str, str]]) -> list[str]:
 def encode_wide(features: DataFrame, levels: list[tuple[str, str, str]], keep: list[str] | None = None) -> DataFrame:
     """Feature rows with numbers as doubles and one 0/1 column per learned level.
 
-    Indicator columns are named by their feature name (may hold spaces or dots, so they
-    are always referenced with backticks)."""
+    Feature columns are named ``f_0``, ``f_1``, ... in the order of :func:`feature_list`, since levels may
+    differ only in case, which column names can't."""
     keep = keep if keep is not None else _ROW_KEYS + ["label"]
     cols: list[Column] = [F.col(k) for k in keep]
-    cols += [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
-    cols += [
-        F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0).alias(name) for c, level, name in levels
-    ]
-    return features.select(*cols)
+    values = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
+    values += [F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0) for c, level, _ in levels]
+    return features.select(*cols, *[v.alias(f"f_{i}") for i, v in enumerate(values)])
 
 
 def to_long(wide: DataFrame, names: list[str], ids: list[str] | None = None) -> DataFrame:
-    """Unpivot named feature columns into (ids..., feature_name, value)."""
+    """Turn feature columns ``f_0``, ``f_1``, ... with these names into rows (ids..., feature_name, value)."""
     ids = ids if ids is not None else _ROW_KEYS
-    return wide.unpivot(ids, [F.col(f"`{n}`") for n in names], "feature_name", "value")
+    pairs = [F.struct(F.lit(n).alias("feature_name"), F.col(f"f_{i}").alias("value")) for i, n in enumerate(names)]
+    return wide.select(*ids, F.inline(F.array(*pairs)))
 
 
 def one_hot_encode(features: DataFrame, levels: list[tuple[str, str, str]]) -> DataFrame:
@@ -80,8 +79,7 @@ def align_schema(features: DataFrame, levels: list[tuple[str, str, str]], ids: l
     ids = ids if ids is not None else ["order_code"]
     wide = encode_wide(features, levels, keep=ids)
     names = feature_list(levels)
-    filled = wide.select(*ids, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])
-    return to_long(filled, names, ids)
+    return to_long(wide, names, ids).withColumn("value", F.coalesce("value", F.lit(0.0)))
 
 
 # ---------------------------------------------------------------- scaling

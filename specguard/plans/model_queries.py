@@ -270,10 +270,7 @@ def build_training_features_month(spark: SparkSession, data_dir: str, month: str
 
 
 def _long_with_split(ts: T.TrainingSet) -> DataFrame:
-    s = ts.scaled()
-    renamed = s.select("as_of", "order_code", "label", "split",
-                       *[F.col(f"f_{i}").alias(n) for i, n in enumerate(ts.names)])
-    return E.to_long(renamed, ts.names, ["as_of", "order_code", "label", "split"]).select(
+    return E.to_long(ts.scaled(), ts.names, ["as_of", "order_code", "label", "split"]).select(
         "as_of", "order_code", "feature_name", "value", "label", "split")
 
 

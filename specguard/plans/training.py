@@ -145,14 +145,10 @@ class TrainingSet:
 
     def long_raw(self) -> DataFrame:
         """Raw encoded values in long form (as_of, order_code, feature_name, value)."""
-        renamed = self.rows.select("as_of", "order_code",
-                                   *[F.col(f"f_{i}").alias(n) for i, n in enumerate(self.names)])
-        return E.to_long(renamed, self.names)
+        return E.to_long(self.rows, self.names, ["as_of", "order_code"])
 
     def long_scaled(self) -> DataFrame:
-        s = self.scaled()
-        renamed = s.select("as_of", "order_code", *[F.col(f"f_{i}").alias(n) for i, n in enumerate(self.names)])
-        return E.to_long(renamed, self.names)
+        return E.to_long(self.scaled(), self.names, ["as_of", "order_code"])
 
     def named_corr(self) -> DataFrame:
         return self.corr
@@ -175,7 +171,7 @@ def build_training_set(features: DataFrame, path: str, overwrite: bool = False,
     test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     rows = train.unionByName(test).select(
         "as_of", "order_code", F.col("label").cast("int"), "split", "fold",
-        *[F.col(f"`{n}`").alias(f"f_{i}") for i, n in enumerate(names)],
+        *[f"f_{i}" for i in range(len(names))],
     )
     rows = write_once(rows, os.path.join(path, "features"), overwrite=True)
     positional = [f"f_{i}" for i in range(len(names))]

@@ -133,9 +133,9 @@ def test_one_hot_and_alignment(spark):
     for c in NUMERIC_FEATURES:
         feats = feats.withColumn(c, F.lit(1.0))
     levels = [("paymentmodes_group", "COD", "paymentmodes_group_COD"),
-              ("paymentmodes_group", "NAPAS", "paymentmodes_group_NAPAS")]
+              ("paymentmodes_group", "NAPAS", "paymentmodes_group_NAPAS"), ("paymentmodes_group", "cod", "paymentmodes_group_cod")]
     got = {r["feature_name"]: r["value"] for r in E.align_schema(feats, levels).collect()}
-    assert got["paymentmodes_group_COD"] == 1.0 and got["paymentmodes_group_NAPAS"] == 0.0
+    assert got["paymentmodes_group_COD"] == 1.0 and got["paymentmodes_group_NAPAS"] == got["paymentmodes_group_cod"] == 0.0
     assert "paymentstatus_PAID" not in got and "aff_partnername_X" not in got
 
 
