@@ -109,14 +109,20 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
-def hashed_words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """Split and hash the words of all texts, run by run."""
+def hashed_words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES, ideographs: bool = False) -> Iterator[Words]:
+    """Split and hash the words of all texts, run by run.
+
+    With ``ideographs`` every Chinese or Japanese character begins a word, as these languages write no spaces.
+    """
     for row, data, bounds in text_slices(texts, limit):
         low = table[data]
         inside = np.zeros(len(low) + 2, bool)
         inside[1:-1] = low != 0
         fresh = np.zeros(len(low) + 1, bool)
         fresh[bounds] = True
+        if ideographs:
+            # First bytes of U+3000 to U+9FFF in UTF-8.
+            fresh[:-1] |= (data >= 0xE3) & (data <= 0xE9)
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | fresh[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | fresh[1:])) + 1
         hashes = run_hashes(prefix_hashes(low), start, end)

@@ -165,10 +165,31 @@ def test_repeated_units_leave_the_rest_of_the_text(spark):
     rows = [(1, f"Own words of the first.\n{line}\nMore of it é."), (2, f"Begins in another way. {line.upper()} And ends so."), (3, "Short.\nShort.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     units = repeats.repeated_units(docs)
-    (found,) = units.collect()
+    found, short = units.orderBy("id").collect()
+    assert (short["id"], short["first_id"], short["unit"], short["first_unit"]) == (3, 3, 1, 0)
     assert (found["id"], found["first_id"]) == (2, 1) and rows[1][1][found["start"] : found["end"]] == line.upper() + " "
     left = {r["doc_id"]: r["text"] for r in repeats.without_units(docs, units).collect()}
-    assert left == {1: rows[0][1], 2: "Begins in another way. And ends so.", 3: rows[2][1]}
+    assert left == {1: rows[0][1], 2: "Begins in another way. And ends so.", 3: "Short.\n"}
+
+
+def test_every_repeated_line_is_found_whole(spark):
+    """Short lines, long lines of short sentences, lines without spaces, and lines of punctuation."""
+    lines = ["All rights reserved.", "Oh! No! " * 75, "私は昨日東京へ行きました", "* * *", "x"]
+    rows = [(k, f"Text number {k} begins.\n" + "\n\n".join(lines)) for k in (1, 2)] + [(3, "Own words. 彼は来た。私は昨日東京へ行きました。"), (4, "ー。私は昨日東京へ行きました。")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    units = repeats.repeated_units(docs)
+    found = [(r["id"], rows[r["id"] - 1][1][r["start"] : r["end"]].strip()) for r in units.collect()]
+    assert sorted(found) == sorted([*((2, line.strip()) for line in lines), (4, "私は昨日東京へ行きました。")])
+    left = {r["doc_id"]: r["text"] for r in repeats.without_units(docs, units).collect()}
+    assert left[2].split() == "Text number 2 begins.".split() and left[4] == "ー。"
+
+
+def test_spans_within_spans_are_cut_once(spark):
+    line = "The first part of it is long enough. The second part of it is as well."
+    docs = spark.createDataFrame([(1, line), (2, f"Before.\n{line}\nAfter.")], "doc_id long, text string")
+    units = repeats.repeated_units(docs)
+    assert units.count() == 3
+    assert {r["doc_id"]: r["text"] for r in repeats.without_units(docs, units).collect()} == {1: line, 2: "Before.\nAfter."}
 
 
 def test_benchmark_item_with_other_numbers(spark):
