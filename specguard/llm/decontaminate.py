@@ -4,6 +4,9 @@ Words are brought to a template: numbers, units after numbers, and capitalised w
 sentence become typed placeholders. Runs of template words are hashed and joined with those of the
 benchmark. A match counts only if the placeholders were filled consistently: wherever the item
 repeats a value, the document must repeat its replacement.
+
+Runs that are mostly placeholders say too little, so they are compared by their original words. Items
+are also looked for word by word, whatever stands around them, which finds exact copies of any length.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from specguard.llm.wordhash import ALNUM, Words, hashed_words, shingle_hashes
 WINDOW_WORDS = 8
 #: Slots of the fixed-size map that tells which windows can't be in the benchmark.
 MAP_BITS = 22
+#: Kinds of windows: with placeholders, and of original words alone.
+TEMPLATE, EXACT = 0, 1
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (11, 12, 13))
 
 #: Words that count as units right after a number.
@@ -52,36 +57,52 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, number | unit | name
 
 
-def _windows(width: int, slots: np.ndarray | None):
-    """Rows of ``id, window, word, n_words, filled`` for windows of template words; ``slots`` drops foreign ones."""
+def _windows(width: int, short: tuple[int, ...] | None, slots: np.ndarray | None):
+    """Rows of ``id, kind, window, word, n_words, plain, filled`` for windows of words; ``slots`` drops foreign ones.
+
+    Windows of original words have ``width`` words or as many as a ``short`` item; without ``short``, as many as
+    their own text if that is shorter. ``plain`` tells whether at least half of a window's words are literal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column(1), ALNUM):
-                shaped, open_ = template(words)
-                if len(shaped) < width:
-                    continue
-                windows = shingle_hashes(shaped, width)
-                first = np.arange(len(windows))
-                row = np.searchsorted(words.row_words, first, "right") - 1
-                # A window stays within its row, and half of it at least is literal.
-                total = np.concatenate(([0], np.cumsum(open_)))
-                good = (first + width <= words.row_words[row + 1]) & (total[first + width] - total[first] <= width // 2)
-                if slots is not None:
-                    place = windows & np.uint64((1 << MAP_BITS) - 1)
-                    good &= slots[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-                first, row = first[good], row[good]
-                values = words.hash.view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(row + words.first_row)),
-                        pa.array(windows[good].view(np.int64)),
-                        pa.array(first - words.row_words[row], pa.int64()),
-                        pa.array(np.diff(words.row_words)[row], pa.int64()),
-                        pa.array([values[k : k + width][open_[k : k + width]] for k in first], pa.list_(pa.int64())),
-                    ],
-                    names=["id", "window", "word", "n_words", "filled"],
-                )
+                values, row_size = words.hash.view(np.int64), np.diff(words.row_words)
+                none = np.zeros(len(values), bool)
+                sizes = range(1, width) if short is None else short
+                for kind, size, (shaped, open_) in [
+                    (TEMPLATE, width, template(words)),
+                    *((EXACT, n, (words.hash, none)) for n in (*sizes, width)),
+                ]:
+                    if len(shaped) < size:
+                        continue
+                    windows = shingle_hashes(shaped, size)
+                    first = np.arange(len(windows))
+                    row = np.searchsorted(words.row_words, first, "right") - 1
+                    total = np.concatenate(([0], np.cumsum(open_)))
+                    plain = total[first + size] - total[first] <= size // 2
+                    windows = np.where(plain, windows, shingle_hashes(words.hash, size))
+                    # A window stays within its row.
+                    good = first + size <= words.row_words[row + 1]
+                    if short is None and size < width:
+                        good &= row_size[row] == size
+                    if slots is not None:
+                        place = windows & np.uint64((1 << MAP_BITS) - 1)
+                        good &= slots[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    first, row, plain = first[good], row[good], plain[good]
+                    filled = [values[k : k + size][open_[k : k + size]] if p else values[:0] for k, p in zip(first, plain)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(row + words.first_row)),
+                            pa.array(np.full(len(first), kind), pa.int64()),
+                            pa.array(windows[good].view(np.int64)),
+                            pa.array(first - words.row_words[row], pa.int64()),
+                            pa.array(row_size[row], pa.int64()),
+                            pa.array(plain),
+                            pa.array(filled, pa.list_(pa.int64())),
+                        ],
+                        names=["id", "kind", "window", "word", "n_words", "plain", "filled"],
+                    )
 
     return run
 
@@ -100,42 +121,53 @@ def find_benchmark_items(
 
     Returns one row per document and item: ``id``, ``item``, ``item_words``, ``covered_words`` (words of the
     item inside matching windows), ``cover`` (their share, ``least_cover`` at least), ``first_word`` and
-    ``last_word`` in the document, and ``changed`` (whether any placeholder was filled anew). Items and
-    documents with fewer than ``width`` words, empty and null texts match nothing. Repeated rows of either
-    table count once. Empty tables give an empty result.
+    ``last_word`` in the document, and ``changed`` (whether any placeholder was filled anew). Exact copies are
+    always found, without regard to case and punctuation. Items with fewer than ``width`` words match only as
+    exact copies, and what is mostly placeholders only together with other words of the item or as a whole.
+    Texts without words match nothing. Repeated rows of either table count once. Empty tables give an empty
+    result.
 
     Windows of the benchmark set bits in a map of fixed size, which is all that is sent to the tasks;
     document windows that pass it are joined by hash.
     """
     kind = lambda df: df.schema["id"].dataType.simpleString()
-    shape = "id {}, window long, word long, n_words long, filled array<long>"
+    shape = "id {}, kind long, window long, word long, n_words long, plain boolean, filled array<long>"
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
-    item_windows = items.mapInArrow(_windows(width, None), shape.format(kind(items))).select(
-        F.col("id").alias("item"), "window", F.col("word").alias("item_word"), F.col("n_words").alias("item_words"), F.col("filled").alias("given")
+    item_windows = items.mapInArrow(_windows(width, None, None), shape.format(kind(items))).select(
+        F.col("id").alias("item"),
+        "kind",
+        "window",
+        F.col("word").alias("item_word"),
+        F.col("n_words").alias("item_words"),
+        F.least("n_words", F.lit(width)).alias("size"),
+        F.col("filled").alias("given"),
     )
+    short = tuple(r["size"] for r in item_windows.select("size").distinct().where(F.col("size") < width).collect())
     bits = item_windows.select(F.expr(f"window & {(1 << MAP_BITS) - 1}").alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
     slots = np.zeros(1 << MAP_BITS - 3, np.uint8)
     np.bitwise_or.at(slots, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = source.mapInArrow(_windows(width, slots), shape.format(kind(source))).join(item_windows, "window")
+    found = source.mapInArrow(_windows(width, short, slots), shape.format(kind(source))).join(item_windows, ["kind", "window"])
     aligned = (
-        found.groupBy("id", "item", "item_words", (F.col("word") - F.col("item_word")).alias("shift"))
+        found.groupBy("id", "item", "item_words", "size", "kind", (F.col("word") - F.col("item_word")).alias("shift"))
         .agg(
             F.collect_set("item_word").alias("at"),
             F.min("word").alias("first_word"),
             F.max("word").alias("last_word"),
+            F.max("plain").alias("plain"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "filled")))).alias("slots"),
         )
         .where(F.size("slots") == F.size(F.array_distinct("slots.given")))
+        .where((F.col("kind") != EXACT) & F.col("plain") | (F.size("at") == F.col("item_words") - F.col("size") + 1))
     )
-    places = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("at")), lambda p: F.sequence(p, p + width - 1))))
+    places = F.array_distinct(F.flatten(F.collect_list(F.flatten(F.transform("at", lambda p: F.sequence(p, p + F.col("size") - 1))))))
     return (
         aligned.groupBy("id", "item", "item_words")
         .agg(
             F.size(places).cast("long").alias("covered_words"),
             F.min("first_word").alias("first_word"),
-            (F.max("last_word") + width - 1).alias("last_word"),
+            F.max(F.col("last_word") + F.col("size") - 1).alias("last_word"),
             F.max(F.exists("slots", lambda s: s["given"] != s["filled"])).alias("changed"),
         )
         .withColumn("cover", F.col("covered_words") / F.col("item_words"))

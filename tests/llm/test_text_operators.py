@@ -202,6 +202,19 @@ def test_benchmark_item_with_other_numbers(spark):
     assert found[1] is False and found[2] is True and not {4, 5} & found.keys()
 
 
+def leaks(spark, items, texts):
+    docs, benchmark = (spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (texts, items))
+    return {(r["id"], r["item"]): r["changed"] for r in decontaminate.find_benchmark_items(docs, benchmark, item_col="doc_id").collect()}
+
+
+def test_exact_copies_of_any_benchmark_item(spark):
+    """Short items, items of numbers, and items after other words; texts that only share some of them stay."""
+    items = ["What comes next: 2, 4, 8, 16, 32, 64, 128?", "What is the capital of France?", "Who wrote the long book about the whale?", "1 2 3 4 5 6 7 8 9 10 11 12 end"]
+    texts = [f"They asked {item} And nobody knew." for item in items]
+    clean = ["Powers are 2, 4, 8, 16, 32, 64, 128, 256.", "What is the capital of Spain? France is near.", "Count 1 2 3 4 5 6 7 8 9 10 11 12 13 14", None, ""]
+    assert leaks(spark, items, texts + clean) == {(k, k): False for k in range(4)}
+
+
 def test_licences(spark):
     texts = {
         1: "Code under the MIT License, or under the (MIT) license.",
