@@ -5,6 +5,9 @@ sentence become typed placeholders. Runs of template words are hashed and joined
 benchmark. A match counts only if the placeholders were filled consistently: wherever the item
 repeats a value, the document must repeat its replacement.
 
+Whether a sentence begins with a name or with another word can't be seen from its capital letter. So
+there are two templates, and in the second one the first words of sentences are placeholders as well.
+
 Runs that are mostly placeholders say too little, so they are compared by their original words. Items
 are also looked for word by word, whatever stands around them, which finds exact copies of any length.
 """
@@ -23,8 +26,8 @@ from specguard.llm.wordhash import ALNUM, Words, hashed_words, shingle_hashes
 WINDOW_WORDS = 8
 #: Slots of the fixed-size map that tells which windows can't be in the benchmark.
 MAP_BITS = 22
-#: Kinds of windows: with placeholders, and of original words alone.
-TEMPLATE, EXACT = 0, 1
+#: Kinds of windows: with placeholders, also for first words of sentences, and of original words alone.
+TEMPLATE, FIRST_WORDS, EXACT = 0, 1, 2
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (11, 12, 13))
 
 #: Words that count as units right after a number.
@@ -36,8 +39,8 @@ _UNIT_HASHES = np.sort(np.concatenate([w.hash for w in hashed_words(pa.array(["
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?:\n"))
 
 
-def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Template word and whether it is a placeholder, for each word."""
+def template(words: Words, first_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Template word and whether it is a placeholder, for each word; capitalised ``first_words`` of sentences can be names too."""
     if not len(words.start):
         return words.hash, np.zeros(0, bool)
     data = words.data
@@ -52,7 +55,7 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     inside = follows & (ends[words.start] == ends[np.roll(words.end, 1)])
     # Capital letters of ASCII and of Latin-1, whose UTF-8 bytes are C3 80 to C3 9E.
     capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    name = capital & inside
+    name = capital & (inside | first_words)
     out = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words.hash)))
     return out, number | unit | name
 
@@ -72,6 +75,7 @@ def _windows(width: int, short: tuple[int, ...] | None, slots: np.ndarray | None
                 sizes = range(1, width) if short is None else short
                 for kind, size, (shaped, open_) in [
                     (TEMPLATE, width, template(words)),
+                    (FIRST_WORDS, width, template(words, first_words=True)),
                     *((EXACT, n, (words.hash, none)) for n in (*sizes, width)),
                 ]:
                     if len(shaped) < size:

@@ -215,6 +215,13 @@ def test_exact_copies_of_any_benchmark_item(spark):
     assert leaks(spark, items, texts + clean) == {(k, k): False for k in range(4)}
 
 
+def test_benchmark_item_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Tom buys 3 pears. Ann eats 2 plums. How many are left?"
+    changed = "Sam has 7 apples. Sam buys 4 pears. Eva eats 1 plums. How many are left?"
+    mixed = changed.replace("Sam buys", "Eva buys").replace("Eva eats", "Sam eats")
+    assert leaks(spark, [item], [changed, f"Solve this. {changed}", mixed]) == {(0, 0): True, (1, 0): True}
+
+
 def test_licences(spark):
     texts = {
         1: "Code under the MIT License, or under the (MIT) license.",
