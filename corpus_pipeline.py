@@ -1,6 +1,6 @@
 """Prepare documents for training a language model, stage by stage.
 
-Documents without a language go, then all but one of each group of identical and of near-duplicate
+Documents without any letter go, then all but one of each group of identical and of near-duplicate
 documents, then documents that hold benchmark items. Last, the mix says how many words of each
 remaining document to take. Every stage is written and read again before the next begins.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from specguard.llm.decontaminate import find_benchmark_items
 from specguard.llm.exact_dedup import exact_duplicates
-from specguard.llm.language import UNKNOWN, identify_languages, learn_languages
+from specguard.llm.language import identify_languages, learn_languages
 from specguard.llm.mixing import mix_sources
 from specguard.llm.near_duplicates import near_duplicates
 from specguard.llm.prefilter import maybe_in
@@ -30,9 +30,10 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without any text or letter go."""
-    found = identify_languages(docs, learn_languages(docs))
-    return without(docs, found.where(F.col("language") == UNKNOWN))
+    """Documents with a letter in their text, each with its ``language``; ``und`` where none could be learned."""
+    whole = F.struct(*(c for c in docs.columns if c != "language")).alias("doc")
+    found = identify_languages(docs.select(whole, "text"), learn_languages(docs), id_col="doc")
+    return found.where("readable").select("id.*", "language")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from specguard.llm.wordhash import mix, text_slices
 
@@ -148,11 +149,12 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every text: ``id``, ``language`` and ``score``, the share of its n-grams known there.
+    """Language of every text: ``id``, ``language``, ``score``, the share of its n-grams known there, and ``readable``.
 
     A null text, or one without any letter, is ``und`` with score 0. A text with letters always gets a
     learned language, the first by name if several fit equally well. If no language was learned, all
-    texts are ``und``. Only the text is looked at.
+    texts are ``und``; ``readable`` still tells which have a letter. Only the text is looked at. The id may be of
+    any type, also a struct of whole rows.
     """
     languages = np.array([*model.languages, UNKNOWN])
 
@@ -165,9 +167,11 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "do
                 best = np.where(readable, shares.argmax(axis=1), best)
                 score = np.where(readable, shares.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(languages[best].tolist(), pa.string()), pa.array(score)], names=["id", "language", "score"]
+                [batch.column(0), pa.array(languages[best].tolist(), pa.string()), pa.array(score), batch.column(1)],
+                names=["id", "language", "score", "readable"],
             )
 
     text = F.col(text_col).cast("string")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("readable"), text.alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, language string, score double")
+    shape = StructType([source.schema["id"]]).add("language", "string").add("score", "double").add("readable", "boolean")
+    return source.mapInArrow(run, shape)

@@ -19,3 +19,9 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert left == {20, *range(1, 8)}
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some clean text", None), (2, None, None), (3, "12 !", None), (4, "ein anderer Text", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {1, 4}
