@@ -20,6 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
@@ -319,8 +320,10 @@ def main_text(page: str | None, trees: Trees) -> str:
     return kept_text(nodes, kept_elements(nodes, trees.chance(features(nodes))))
 
 
-def extract_main_text(pages: DataFrame, trees: Trees, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Main text of every page: ``id`` and ``text``.
+def extract_main_text(
+    pages: DataFrame, trees: Trees, id_col: str = "page_id", html_col: str = "html", kept: tuple[str, ...] = ()
+) -> DataFrame:
+    """Main text of every page: ``id``, ``text`` and the page's own ``kept`` columns.
 
     White space within a block becomes one space, blocks are joined by line ends, and character references
     are decoded. A null or empty page, or one without an article, has an empty text. Every input row gives
@@ -330,7 +333,8 @@ def extract_main_text(pages: DataFrame, trees: Trees, id_col: str = "page_id", h
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(x.as_py(), trees) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:]], names=["id", "text", *kept])
 
-    source = pages.select(F.col(id_col).alias("id"), F.col(html_col).cast("string").alias("html"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, text string")
+    source = pages.select(F.col(id_col).alias("id"), F.col(html_col).cast("string").alias("html"), *kept)
+    id_field, _, *others = source.schema.fields
+    return source.mapInArrow(run, StructType([id_field, StructField("text", StringType()), *others]))

@@ -82,10 +82,8 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page and its length in characters."""
-    pages = read(spark, data_dir, "pages")
-    texts = extract_main_text(pages, train_trees(spark))
-    joined = texts.join(pages.select(F.col("page_id").alias("id"), "url"), "id")
-    return joined.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    texts = extract_main_text(read(spark, data_dir, "pages"), train_trees(spark), kept=("url",))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from specguard.llm import components, decontaminate, exact_dedup, language, licences, mixing, near_duplicates, pages, repeats, substrings, tokens
+from specguard.llm import components, decontaminate, exact_dedup, language, licences, mixing, near_duplicates, pages, queries, repeats, substrings, tokens
 from specguard.llm.prefilter import maybe_in
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -297,3 +297,11 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     found = {r["id"]: r["text"] for r in pages.extract_main_text(rows, trees).collect()}
     assert found == {1: "Cats & dogs\nThey live in many houses, and in the street.\nMost people like them.", 2: "", 3: ""}
+
+
+def test_page_report_has_one_row_per_page(spark, tmp_path):
+    """Also for pages without an id and for ids that repeat."""
+    rows = [(None, "u0", "<p>One."), (1, "u1", "<p>Two."), (1, "u2", None), (2, None, "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.page_text_report(spark, str(tmp_path)).select("page_id", "url").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(((k, url) for k, url, _ in rows), key=str)
