@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from specguard.llm.decontaminate import find_benchmark_items
 from specguard.llm.exact_dedup import exact_duplicates
 from specguard.llm.language import identify_languages, learn_languages
+from specguard.llm.lexical_search import search
 from specguard.llm.licences import scan_licences
 from specguard.llm.mixing import mix_sources
 from specguard.llm.near_duplicates import near_duplicates
 from specguard.llm.pages import extract_main_text, train_trees
+from specguard.llm.phrases import collocations
 from specguard.llm.repeats import repeated_units
+from specguard.llm.signature_join import signature_duplicates
 from specguard.llm.substrings import remove_repeats
 from specguard.llm.tokens import count_tokens
 
@@ -98,3 +101,20 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest fixed phrases of each language."""
+    return collocations(read(spark, data_dir, "documents"))
+
+
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    found = search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
+
+
+def signature_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to, and whether it is the one that stays."""
+    found = signature_duplicates(read(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "component": "component_id"})
