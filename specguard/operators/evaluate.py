@@ -1,8 +1,7 @@
 """Model evaluation over (label, score) rows: classes, metrics, confusion matrix, curves.
 
 Everything is an aggregate over counts: rows are first reduced to per-score or per-cell
-counts (partial aggregation), and curve cumulative sums run over score buckets so no
-single task ever receives the scored rows themselves.
+counts (partial aggregation), and the running sums of curves are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specguard.operators.running import running_totals
 
 def stub_score() -> Column:
     """Stand-in probability for evaluating the metric operators without a model:
@@ -71,43 +71,19 @@ def class_metrics(rows: DataFrame, label: str = "label", pred: str = "predicted"
     return row.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
 
 
-def _score_counts(rows: DataFrame, score: str, label: str, buckets: int) -> DataFrame:
-    """Per distinct score: positives and negatives, plus counts of all higher scores.
-
-    The descending cumulative sum is computed in two levels - within a score bucket, then
-    across the (at most ``buckets``) bucket totals - so the window partitions stay small
-    however many rows or distinct scores there are."""
+def _score_counts(rows: DataFrame, score: str, label: str) -> DataFrame:
+    """Per distinct score: true and false positives if it were the threshold, and all positives and negatives."""
     per = rows.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"),
     )
-    b = F.least(F.greatest(F.floor(F.col("threshold") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per = per.withColumn("bucket", b)
-    w_in = Window.partitionBy("bucket").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    per = per.withColumn("pos_in", F.sum("pos").over(w_in)).withColumn("neg_in", F.sum("neg").over(w_in))
-    tot = per.groupBy("bucket").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    # At most ``buckets`` rows from here on: prefix sums and totals over one small window.
-    w_b = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    tot = tot.select(
-        "bucket",
-        F.coalesce(F.sum("bp").over(w_b), F.lit(0)).alias("pos_above"),
-        F.coalesce(F.sum("bn").over(w_b), F.lit(0)).alias("neg_above"),
-        F.sum("bp").over(everything).alias("P"),
-        F.sum("bn").over(everything).alias("N"),
-    )
-    j = per.join(F.broadcast(tot), "bucket")
-    return j.select(
-        "threshold",
-        (F.col("pos_in") + F.col("pos_above")).cast("bigint").alias("tp"),
-        (F.col("neg_in") + F.col("neg_above")).cast("bigint").alias("fp"),
-        F.col("P").cast("bigint").alias("P"),
-        F.col("N").cast("bigint").alias("N"),
-    )
+    summed = running_totals(per, F.desc("threshold"), ["pos", "neg"])
+    names = {"pos_upto": "tp", "neg_upto": "fp", "pos_total": "P", "neg_total": "N"}
+    return summed.select("threshold", *[F.col(c).cast("bigint").alias(name) for c, name in names.items()])
 
 
-def pr_curve_points(rows: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
-    c = _score_counts(rows, score, label, buckets)
+def pr_curve_points(rows: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    c = _score_counts(rows, score, label)
     fn = (F.col("P") - F.col("tp")).cast("bigint")
     return c.select(
         "threshold", "tp", "fp", fn.alias("fn"),
@@ -116,8 +92,8 @@ def pr_curve_points(rows: DataFrame, score: str = "score", label: str = "label",
     )
 
 
-def roc_points(rows: DataFrame, score: str = "score", label: str = "label", buckets: int = 1024) -> DataFrame:
-    c = _score_counts(rows, score, label, buckets)
+def roc_points(rows: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    c = _score_counts(rows, score, label)
     return c.select(
         "threshold",
         F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")).alias("fpr"),

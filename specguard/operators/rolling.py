@@ -12,14 +12,15 @@ key on day ``D`` is the running sum of those deltas up to ``D``. The work is lin
 number of distinct (key, attribute, value, day) rows, and every window partition holds at
 most a few rows per calendar day, so a hot key never lands its raw lines in one task.
 
-Line counts, weekly blocks and the time spread come from per-(key, day) statistics joined
-to the as-of days of that key within the last 31 days: an equi-join on the key with a
-date-range condition over pre-aggregated rows (at most 31 per as-of row).
+Line counts, weekly blocks and the time spread are running sums as well, of per-(key, day)
+figures that are added when a day enters the window and taken off when it leaves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specguard.functions.columns import day_number
@@ -27,6 +28,7 @@ from specguard.operators.profiles import week_flag_columns
 from specguard.schema import IP_SUSPECT_THRESHOLDS, IP_WEEK_BLOCKS, PROFILES, WINDOW_DAYS
 
 _SPAN = WINDOW_DAYS - 1
+_MIDDLE_DAY = 20_000
 
 
 def _kind_attrs(kinds: list[str]) -> list[str]:
@@ -39,8 +41,17 @@ def _kind_attrs(kinds: list[str]) -> list[str]:
     return out
 
 
-def _keyed(lines: DataFrame, kinds: list[str]) -> DataFrame:
-    """Lines stacked once per key kind: (kind, k, ...) with a null key dropped."""
+def _keyed(lines: DataFrame, kinds: list[str], only: DataFrame | None = None) -> DataFrame:
+    """Lines stacked once per key kind: (kind, k, ...) with a null key dropped.
+
+    With ``only``, a few (kind, k) rows, each kind takes just the lines that have one of these keys."""
+    if only is not None:
+        parts = []
+        for kind in kinds:
+            keys = only.filter(F.col("kind") == kind).select("k").distinct()
+            own = lines.withColumn("k", F.col(PROFILES[kind][0])).join(keys, "k", "left_semi")
+            parts.append(own.withColumn("kind", F.lit(kind)))
+        return reduce(DataFrame.unionByName, parts)
     keyed = F.explode(F.array(*[
         F.struct(F.lit(kind).alias("kind"), F.col(PROFILES[kind][0]).alias("k")) for kind in kinds
     ]))
@@ -111,49 +122,64 @@ def rolling_distinct(keyed: DataFrame, targets: DataFrame, kinds: list[str]) ->
 
 
 def _day_stats(keyed: DataFrame) -> DataFrame:
-    """Per (kind, k, day, valid_from): line count, mean time of day, squared deviations."""
-    u = F.col("timeutc") - day_number(F.col("date"))
+    """Per (kind, k, day, valid_from): line count, and sums of order seconds and of their squares.
+
+    Seconds count from the middle of the covered years; as whole numbers, their sums lose nothing."""
+    second = F.round((F.col("timeutc") - F.lit(_MIDDLE_DAY)) * 86400).cast("decimal(12,0)")
     return keyed.groupBy("kind", "k", "date", "valid_from").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(u).alias("m"),
-        (F.var_pop(u) * F.count(F.lit(1))).alias("m2"),
+        F.count(F.lit(1)).alias("n"), F.sum(second).alias("s1"), F.sum(second * second).cast("decimal(36,0)").alias("s2"),
     )
 
 
 def rolling_stats(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per (kind, k, as_of) target: time spread, 30-day line count and weekly block counts."""
-    stats = _day_stats(keyed)
-    t = targets.select("kind", "k", "as_of")
-    cond = (
-        (t["kind"] == stats["kind"]) & (t["k"] == stats["k"])
-        & (stats["valid_from"] <= t["as_of"])
-        & (t["as_of"] <= F.date_add(stats["date"], _SPAN))
-    )
-    joined = t.join(stats, cond, "inner").select(t["kind"], t["k"], "as_of", "date", "n", "m", "m2")
-    rel = (day_number(F.col("date")) - day_number(F.col("as_of"))).cast("double") + F.col("m")
-    per_target = Window.partitionBy("kind", "k", "as_of")
-    mean = F.sum(F.col("n") * rel).over(per_target) / F.sum("n").over(per_target)
-    j = joined.withColumn("dev", F.col("m2") + F.col("n") * F.pow(rel - mean, 2))
-    block = F.floor(F.datediff(F.col("date"), F.date_sub(F.col("as_of"), _SPAN)) / F.lit(7)).cast("int")
-    agg = j.groupBy("kind", "k", "as_of").agg(
-        F.sum("n").alias("n_lines"),
-        F.sum("dev").alias("m2_total"),
-        *[F.sum(F.when(block == i, F.col("n")).otherwise(0)).alias(f"_b{i}") for i in range(IP_WEEK_BLOCKS)],
-    )
-    std = F.when(F.col("n_lines") > 1, F.sqrt(F.greatest(F.col("m2_total"), F.lit(0.0)) / (F.col("n_lines") - 1)))
-    return agg.select("kind", "k", "as_of", "n_lines", std.alias("std_timeutc"),
-                      *[f"_b{i}" for i in range(IP_WEEK_BLOCKS)])
+    """Per (kind, k, as_of) target: time spread, line count of the window and weekly block counts.
 
+    Each day's figures are added on the first as-of day they count for and taken off after the last one, and a
+    weekly block begins where the next one ends. A running sum over these few dated events of a key gives the
+    figures of every as-of day, without joining days with days."""
+    blocks = [f"_b{i}" for i in range(IP_WEEK_BLOCKS)]
+    sums = ["n", "s1", "s2", *blocks]
+    stats = _day_stats(keyed)
 
-def rolling_profiles(lines: DataFrame, targets: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    def event(day: Column, sign: int = 0, **counts: Column) -> Column:
+        zero = {"n": F.lit(0).cast("long"), "s1": F.lit(0).cast("decimal(22,0)"), "s2": F.lit(0).cast("decimal(36,0)")}
+        own = {c: (F.col(c) * sign).cast(stats.schema[c].dataType) if sign else zero[c].cast(stats.schema[c].dataType) for c in zero}
+        return F.struct(day.alias("day"), *[own[c].alias(c) for c in zero],
+                        *[counts.get(b, F.lit(0).cast("long")).alias(b) for b in blocks])
+
+    # Block i of an as-of day D holds the days from D - 30 + 7 i on, seven of them.
+    first = {i: _SPAN - 7 * i - 6 for i in range(IP_WEEK_BLOCKS)}
+    events = [event(F.col("valid_from"), 1), event(F.date_add("date", _SPAN + 1), -1)]
+    for i, b in enumerate(blocks):
+        events += [event(F.date_add("date", first[i]), **{b: F.col("n")}), event(F.date_add("date", first[i] + 7), **{b: -F.col("n")})]
+    changes = stats.select("kind", "k", F.inline(F.array(*events))).withColumn("is_target", F.lit(0))
+    asked = targets.select("kind", "k", F.col("as_of").alias("day"), *[F.lit(0).cast(changes.schema[c].dataType).alias(c) for c in sums],
+                           F.lit(1).alias("is_target"))
+    days = changes.unionByName(asked).groupBy("kind", "k", "day").agg(
+        *[F.sum(c).cast(changes.schema[c].dataType).alias(c) for c in sums], F.max("is_target").alias("is_target"))
+    upto = Window.partitionBy("kind", "k").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    now = days.select("kind", "k", F.col("day").alias("as_of"), "is_target",
+                      *[F.sum(c).over(upto).cast(changes.schema[c].dataType).alias(c) for c in sums]).where("is_target = 1 and n > 0")
+    # Seconds from the window's rounded mean are small enough for the product below, and leave the spread as it is.
+    mean = F.round(F.col("s1") / F.col("n")).cast("decimal(12,0)")
+    near = now.withColumn("mean", mean).select(
+        "*", (F.col("s1") - F.col("n") * F.col("mean")).cast("double").alias("d1"),
+        (F.col("s2") - F.lit(2) * F.col("mean") * F.col("s1") + F.col("n") * F.col("mean") * F.col("mean")).cast("double").alias("d2"))
+    spread = F.greatest(F.col("d2") - F.col("d1") * F.col("d1") / F.col("n"), F.lit(0.0))
+    std = F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1)) / 86400)
+    return near.select("kind", "k", "as_of", F.col("n").alias("n_lines"), std.alias("std_timeutc"), *blocks)
+
+
+def rolling_profiles(lines: DataFrame, targets: DataFrame, kinds: list[str] | None = None,
+                     few: bool = False) -> DataFrame:
     """Profiles for (kind, k, as_of) targets of several key kinds in one pipeline.
 
     ``lines`` carry ``valid_from`` and should already be limited to the dates that can
-    reach a target. Result: kind, k, as_of, one column per attribute suffix (null where
+    reach a target. With ``few`` targets, lines that share no key with one are left out first. Result: kind, k, as_of, one column per attribute suffix (null where
     the kind has no such attribute), n_lines, std_timeutc and weekly block counts."""
     kinds = kinds or list(PROFILES)
-    keyed = _keyed(lines, kinds)
     t = targets.select("kind", "k", "as_of").distinct()
+    keyed = _keyed(lines, kinds, t if few else None)
     distinct = rolling_distinct(keyed, t, kinds)
     stats = rolling_stats(keyed, t)
     return t.join(distinct, ["kind", "k", "as_of"], "left").join(stats, ["kind", "k", "as_of"], "left")

@@ -13,6 +13,7 @@ Three jobs share the assembly:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,12 +100,12 @@ def with_valid_from(lines: DataFrame, lag_days: int = 0) -> DataFrame:
 
 
 def features_for_targets(lines: DataFrame, order_targets: DataFrame, label: Column,
-                         token: str = INTERNAL_EMAIL_TOKEN) -> DataFrame:
+                         token: str = INTERNAL_EMAIL_TOKEN, few: bool = False) -> DataFrame:
     """Feature rows for (order_code, as_of) targets over lines tagged with ``valid_from``.
 
     An order's lines join its targets on the order code with the window condition
     ``valid_from <= as_of <= date + 30``; key profiles are computed only for the keys and
-    days the targets need.
+    days the targets need; where these are ``few``, lines without one of their keys are left out first.
     """
     t = order_targets.select("order_code", "as_of").distinct()
     cond = (
@@ -120,7 +121,7 @@ def features_for_targets(lines: DataFrame, order_targets: DataFrame, label: Colu
         kt = part.select(F.lit(kind).alias("kind"), F.col(key).alias("k"), "as_of").filter(F.col("k").isNotNull())
         targets = kt if targets is None else targets.unionByName(kt)
     # One row per (key kind, key, as_of) the orders need; reused by the three joins.
-    prof = checkpointed(rolling_profiles(lines, targets))
+    prof = checkpointed(rolling_profiles(lines, targets, few=few))
     ip = profile_columns(prof, "ip", with_ip_flags=True)
     phone = profile_columns(prof, "phone")
     loyalty = profile_columns(prof, "loyalty")
@@ -167,13 +168,14 @@ def latest_incoming(typed_new: DataFrame) -> DataFrame:
     return latest.select("item_pk", "r.*").select(*typed_new.columns)
 
 
-def order_features_for_orders(typed_history: DataFrame, typed_new: DataFrame, requested: DataFrame,
+def order_features_for_orders(history: Callable[[dt.date, dt.date], DataFrame], typed_new: DataFrame, requested: DataFrame,
                               token: str = INTERNAL_EMAIL_TOKEN) -> DataFrame:
     """Feature rows of requested incoming orders.
 
     D = date of the order's earliest incoming line; the window holds history lines dated
     D-30..D-1 and incoming lines dated D-30..D (history lines count from the day after
-    their date, incoming lines from their own date). Label is 0.
+    their date, incoming lines from their own date). Label is 0. ``history`` reads the typed
+    history lines from one day to another, so that only days that some window reaches are read.
     """
     incoming = latest_incoming(typed_new).drop("received_at")
     req = requested.select("order_code").distinct()
@@ -182,11 +184,10 @@ def order_features_for_orders(typed_history: DataFrame, typed_new: DataFrame, re
         .groupBy("order_code")
         .agg(F.min("date").alias("as_of"))
     )
-    # Two dates, so the history scan can prune to the days some target window reaches.
     lo, hi = targets.agg(F.min("as_of"), F.max("as_of")).first()
     if lo is None:
         lo = hi = dt.date(1970, 1, 1)
-    in_range = F.col("date").between(F.lit(lo - dt.timedelta(days=_SPAN)), F.lit(hi))
-    hist = with_valid_from(typed_history.filter(in_range), 1)
-    new = with_valid_from(incoming.filter(in_range))
-    return features_for_targets(hist.unionByName(new), targets, F.lit(0), token)
+    first = lo - dt.timedelta(days=_SPAN)
+    hist = with_valid_from(history(first, hi), 1)
+    new = with_valid_from(incoming.filter(F.col("date").between(F.lit(first), F.lit(hi))))
+    return features_for_targets(hist.unionByName(new), targets, F.lit(0), token, few=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -363,7 +364,7 @@ def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scoring(spark: SparkSession, data_dir: str, route: str | None, model_type: str, with_details: bool):
     typed, typed_new, req = _history_and_requests(spark, data_dir, route)
-    feats = T.checkpointed(FT.order_features_for_orders(typed, typed_new, req))
+    feats = T.checkpointed(FT.order_features_for_orders(partial(Q.typed_history, spark, data_dir), typed_new, req))
     runs = read_table(spark, data_dir, "model_runs")
     return req, S.score_requests(spark, data_dir, typed, feats, req, runs, model_type, with_details)
 

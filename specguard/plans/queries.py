@@ -8,6 +8,7 @@ tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,7 +222,5 @@ def order_features_month(spark: SparkSession, data_dir: str, as_of: dt.date | No
 
 def order_features_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.order_features_for_orders(
-        typed_history(spark, data_dir), typed_incoming(spark, data_dir), requested_codes(spark, data_dir)
+        partial(typed_history, spark, data_dir), typed_incoming(spark, data_dir), requested_codes(spark, data_dir)
     )
-
-
