@@ -128,3 +128,23 @@ def roc_auc(rows: DataFrame, score: str, label: str = "label") -> float:
 
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
     return float(ev.evaluate(rows.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))))
+
+
+def split_metrics(rows: DataFrame) -> DataFrame:
+    """Counts, precision, recall, F1 and accuracy per split and class; both classes of both splits are there, and 0/0 is 0."""
+    cells = rows.groupBy("split").agg(*[
+        F.sum(F.when((F.col("label") == a) & (F.col("predicted") == b), 1).otherwise(0)).alias(f"n{a}{b}") for a in (0, 1) for b in (0, 1)])
+    splits = rows.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    cells = splits.join(cells, "split", "left").na.fill(0)
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+    classes = [F.struct(
+        F.lit(k).alias("class"), (F.col(f"n0{k}") + F.col(f"n1{k}")).alias("n_predicted"), F.col(f"n{k}{k}").alias("n_correct"),
+        (F.col(f"n{k}0") + F.col(f"n{k}1")).alias("support"), (F.col("n00") + F.col("n11")).alias("right"),
+        (F.col("n00") + F.col("n01") + F.col("n10") + F.col("n11")).alias("all")) for k in (0, 1)]
+    counts = cells.select("split", F.inline(F.array(*classes)))
+    p, r = share(F.col("n_correct"), F.col("n_predicted")), share(F.col("n_correct"), F.col("support"))
+    return counts.select("split", "class", "n_predicted", "n_correct", "support", p.alias("precision"), r.alias("recall"),
+                         share(2 * p * r, p + r).alias("f1"), share(F.col("right"), F.col("all")).alias("accuracy"))

@@ -275,6 +275,11 @@ def _long_with_split(ts: T.TrainingSet) -> DataFrame:
         "as_of", "order_code", "feature_name", "value", "label", "split")
 
 
+def training_set(spark: SparkSession, data_dir: str, version: str, month: str) -> T.TrainingSet:
+    """The saved training set of a model generation and month, built if there is none."""
+    return T.training_set_for_model(spark, data_dir, Q.typed_history(spark, data_dir), version, month)
+
+
 def train_model_job(spark: SparkSession, data_dir: str, model_type: str = "lgb", version: str = DEFAULT_VERSION,
                     month: str | None = None) -> DataFrame:
     """Train one model type for (version, month): cross-validate, refit on all training
@@ -285,7 +290,7 @@ def train_model_job(spark: SparkSession, data_dir: str, model_type: str = "lgb",
     metrics_path = os.path.join(path, "metrics")
     if T.is_registered(spark, data_dir, model_type, version, month) and T._done(metrics_path):
         return spark.read.parquet(metrics_path)
-    ts = T.training_set_for_model(spark, data_dir, Q.typed_history(spark, data_dir), version, month)
+    ts = training_set(spark, data_dir, version, month)
     cv = T.cross_validate(ts, model_type)
     T.write_once(cv, os.path.join(path, "cross_validation"), overwrite=True)
     fitted, path = T.train_and_save(spark, data_dir, ts, model_type, version, month)
@@ -362,11 +367,21 @@ def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.requested_incoming(typed_new, req).drop("fraud_check")
 
 
+def train_registered(spark: SparkSession, data_dir: str, requests: DataFrame, model_runs: DataFrame, model_type: str) -> None:
+    """Train the models that requests ask for and the registry lists, but whose files aren't in this store."""
+    typed = Q.typed_history(spark, data_dir)
+    for version, month in S.requested_variants(requests, model_runs, model_type):
+        if T.saved_model(spark, data_dir, model_type, version, month) is None:
+            ts = T.training_set_for_model(spark, data_dir, typed, version, month)
+            T.train_and_save(spark, data_dir, ts, model_type, version, month)
+
+
 def _scoring(spark: SparkSession, data_dir: str, route: str | None, model_type: str, with_details: bool):
-    typed, typed_new, req = _history_and_requests(spark, data_dir, route)
+    _, typed_new, req = _history_and_requests(spark, data_dir, route)
     feats = T.checkpointed(FT.order_features_for_orders(partial(Q.typed_history, spark, data_dir), typed_new, req))
     runs = read_table(spark, data_dir, "model_runs")
-    return req, S.score_requests(spark, data_dir, typed, feats, req, runs, model_type, with_details)
+    train_registered(spark, data_dir, req, runs, model_type)
+    return req, S.score_requests(spark, data_dir, feats, req, runs, model_type, with_details)
 
 
 def score_orders(spark: SparkSession, data_dir: str, model_type: str = "lgb") -> DataFrame:

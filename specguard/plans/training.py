@@ -1,6 +1,6 @@
 """Training feature jobs, model training, cross-validation and the artefact registry.
 
-Layout of the artefact store (``specguard.session.store_root``)::
+Layout of the artefact store (``specguard.session.artefact_root``)::
 
     <store>/<version>/<month>/levels         learned category levels (feature list order)
     <store>/<version>/<month>/features       encoded rows: as_of, order_code, label, split, fold, f_0..f_n
@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -41,7 +44,7 @@ from specguard.operators import encode as E
 from specguard.operators import evaluate as V
 from specguard.operators.measures import dim_consistency
 from specguard.plans import features as FT
-from specguard.session import checkpointed, path_exists, store_root
+from specguard.session import checkpointed, path_exists, artefact_root
 
 # Model type names: the registry's short names and the estimator family they select.
 MODEL_FAMILY = {"lgb": "gbt", "gbt": "gbt", "rf": "rf", "dec": "tree", "tree": "tree", "svm": "svm", "mlp": "mlp"}
@@ -85,7 +88,7 @@ def month_range(month: str) -> tuple[dt.date, dt.date]:
 
 def _done(path: str, spark: SparkSession | None = None) -> bool:
     """A table folder is complete when Spark's success marker is present."""
-    spark = spark or SparkSession.getActiveSession()
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
@@ -150,9 +153,6 @@ class TrainingSet:
     def long_scaled(self) -> DataFrame:
         return E.to_long(self.scaled(), self.names, ["as_of", "order_code"])
 
-    def named_corr(self) -> DataFrame:
-        return self.corr
-
 
 def build_training_set(features: DataFrame, path: str, overwrite: bool = False, seed_split: int = 123,
                        seed_fold: int = 12) -> TrainingSet:
@@ -202,7 +202,7 @@ def check_consistency(typed: DataFrame, first_day: dt.date, last_day: dt.date, s
 def training_set_for_range(spark: SparkSession, data_dir: str, typed: DataFrame, first_day: dt.date,
                            last_day: dt.date, overwrite: bool = False, strict: bool = False) -> TrainingSet:
     """Daily-snapshot training set of a day range (shared by the model queries)."""
-    path = os.path.join(store_root(spark, data_dir), "range", f"{first_day:%Y%m%d}_{last_day:%Y%m%d}")
+    path = os.path.join(artefact_root(spark, data_dir), "range", f"{first_day:%Y%m%d}_{last_day:%Y%m%d}")
     if TrainingSet.complete(path) and not overwrite:
         return TrainingSet(spark, path)
     check_consistency(typed, first_day, last_day, strict, os.path.join(path, "inconsistent_orders"))
@@ -213,7 +213,7 @@ def training_set_for_model(spark: SparkSession, data_dir: str, typed: DataFrame,
                            overwrite: bool = False, strict: bool = False) -> TrainingSet:
     """Training set of a model generation and month: daily snapshots (v0.0.3 and later) or
     the older single monthly window (v0.0.2)."""
-    path = os.path.join(store_root(spark, data_dir), version, month)
+    path = os.path.join(artefact_root(spark, data_dir), version, month)
     if TrainingSet.complete(path) and not overwrite:
         return TrainingSet(spark, path)
     run_date = month_run_date(month)
@@ -316,11 +316,15 @@ def predict_test(ts: TrainingSet, fitted: FittedModel) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, data_dir: str, version: str, month: str, model_type: str) -> str:
-    return os.path.join(store_root(spark, data_dir), version, month, f"model_{model_type}")
+    return os.path.join(artefact_root(spark, data_dir), version, month, f"model_{model_type}")
+
+
+#: Models of several types may be trained at once; their registrations follow each other.
+_REGISTERING = threading.Lock()
 
 
 def registry_path(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(store_root(spark, data_dir), "registry")
+    return os.path.join(artefact_root(spark, data_dir), "registry")
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,12 +339,13 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def register(spark: SparkSession, data_dir: str, model_type: str, version: str, month: str,
              artifacts: dict[str, str]) -> None:
     """Append artefact rows to the registry (ids continue after the largest one)."""
-    reg = read_registry(spark, data_dir)
-    start = reg.agg(F.max("run_id")).first()[0] or 0
-    now = dt.datetime.now().replace(microsecond=0)
-    rows = [(start + i + 1, model_type, version, month, a, p, now) for i, (a, p) in enumerate(sorted(artifacts.items()))]
-    df = spark.createDataFrame(rows, reg.schema)
-    df.write.mode("append").parquet(registry_path(spark, data_dir))
+    with _REGISTERING:
+        reg = read_registry(spark, data_dir)
+        start = reg.agg(F.max("run_id")).first()[0] or 0
+        now = dt.datetime.now().replace(microsecond=0)
+        rows = [(start + i + 1, model_type, version, month, a, p, now) for i, (a, p) in enumerate(sorted(artifacts.items()))]
+        df = spark.createDataFrame(rows, reg.schema)
+        df.write.mode("append").parquet(registry_path(spark, data_dir))
 
 
 def is_registered(spark: SparkSession, data_dir: str, model_type: str, version: str, month: str) -> bool:
@@ -365,16 +370,25 @@ def train_and_save(spark: SparkSession, data_dir: str, ts: TrainingSet, model_ty
     return fitted, path
 
 
+def saved_model(spark: SparkSession, data_dir: str, model_type: str, version: str,
+                month: str) -> tuple[TrainingSet, FittedModel] | None:
+    """A saved model with the feature list and scaler it was trained with; none if either isn't there."""
+    ts_path = os.path.join(artefact_root(spark, data_dir), version, month)
+    path = model_dir(spark, data_dir, version, month, model_type)
+    if not TrainingSet.complete(ts_path) or not path_exists(spark, os.path.join(path, "model", "metadata")):
+        return None
+    return TrainingSet(spark, ts_path), FittedModel.load(MODEL_FAMILY[model_type], path)
+
+
 def cross_validate(ts: TrainingSet, model_type: str) -> DataFrame:
     """Per fold: fit on the other folds, score train and held-out rows (AUC for boosting,
     accuracy otherwise)."""
     spark = ts.spark
     family = MODEL_FAMILY[model_type]
     train = checkpointed(ts.vectors(ts.rows.filter(F.col("split") == "train")))
-    out = []
-    for fold in range(5):
-        fit_rows = train.filter(F.col("fold") != fold)
-        valid = train.filter(F.col("fold") == fold)
+
+    def score(fold: int) -> tuple[int, float, float]:
+        fit_rows, valid = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
         fitted = fit_model(family, fit_rows, len(ts.names))
         scores = []
         for part in (fit_rows, valid):
@@ -384,7 +398,11 @@ def cross_validate(ts: TrainingSet, model_type: str) -> DataFrame:
             else:
                 acc = p.agg(F.avg((V.threshold_class(F.col("probability_1")) == F.col("label")).cast("double"))).first()[0]
                 scores.append(float(acc or 0.0))
-        out.append((fold, scores[0], scores[1]))
+        return fold, *scores
+
+    # Folds don't depend on each other, and one fit alone leaves most of a cluster idle.
+    with ThreadPoolExecutor(5) as pool:
+        out = list(pool.map(inheritable_thread_target(spark)(score), range(5)))
     return spark.createDataFrame(out, "fold int, train_score double, valid_score double")
 
 

@@ -76,6 +76,26 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(base, tag)
 
 
+def files_of(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of each file of a table, sorted."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, names = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        names.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(names)
+
+
+def artefact_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder for what was learned from the order history as it is now.
+
+    Its name depends on the history's files. Once lines are added or replaced, features are built anew in another
+    folder, with models of their own, and those of the former history stay as they were."""
+    files = files_of(spark, os.path.join(data_dir, "order_lines.parquet"))
+    return os.path.join(store_root(spark, data_dir), "learned", hashlib.sha1("\n".join(files).encode()).hexdigest()[:12])
+
+
 def checkpointed(df):
     """Cut the lineage of a reused intermediate into the shared checkpoint folder (reliable
     checkpoint: it survives the loss of the executors that computed it)."""
