@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from specguard.llm.longtexts import cut_texts
 from specguard.llm.storage import stored
-from specguard.llm.wordhash import byte_table, hashed_words, shingle_hashes
+from specguard.llm.wordhash import Words, byte_table, hashed_words, shingle_hashes
 
 LONGEST = 4
 SCALE = 2_000_000
@@ -34,7 +35,9 @@ BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORDS = byte_table(lambda b: b not in b" \t.,;:!?\n\x0b\x0c\r")
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: Bytes of text whose phrases are counted before they leave the task.
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 21
+#: Bits of a hash by which pairs of words are counted first. More than a map has, so that a map can tell them apart.
+COUNTED_BITS = 40
 #: Bits of a map of phrases. The largest is 8 MB, however many phrases there are; a full map lets more phrases be
 #: counted, never fewer.
 LEAST_BITS, MOST_BITS = 16, 26
@@ -76,6 +79,39 @@ def phrase_texts(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text))
 
 
+@dataclass
+class Places:
+    """Where phrases stand in a run of texts: their first words, hashed keys, and languages."""
+
+    words: Words
+    first: np.ndarray
+    key: np.ndarray
+    code: np.ndarray
+    names: pa.Array
+
+
+def places(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[Places]:
+    """All places of wanted phrases of ``width`` words, in runs of bounded size. Of single words, all are wanted."""
+    for batch in batches:
+        languages = batch.column(0).dictionary_encode()
+        names = languages.dictionary
+        codes, keys = languages.indices.to_numpy(), np.array([language_key(x) for x in names.to_pylist()], np.uint64)
+        parts, rows = cut_texts(batch.column(1), BREAKS)
+        for words in hashed_words(parts, WORDS, RUN_BYTES):
+            if len(words.hash) < width:
+                continue
+            row = np.repeat(np.arange(words.rows), np.diff(words.row_words))
+            code = codes[rows[words.first_row + row]]
+            piece = np.cumsum(BREAKS[words.data], dtype=np.int32)[words.start] + row  # grows at marks and from row to row
+            first = np.flatnonzero(piece[: len(piece) - width + 1] == piece[width - 1 :])
+
+            def key(start: int, stop: int) -> np.ndarray:
+                return shingle_hashes(words.hash, stop - start)[start + first] ^ keys[code[first]]
+
+            first = first[wanted(key)] if wanted else first
+            yield Places(words, first, key(0, width), code[first], names)
+
+
 def count_phrases(texts: DataFrame, width: int, wanted) -> DataFrame:
     """Occurrences ``f`` of phrases of ``width`` words by ``lang`` and ``phrase``, with a hash ``key``.
 
@@ -84,38 +120,36 @@ def count_phrases(texts: DataFrame, width: int, wanted) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = batch.column(0).dictionary_encode()
-            names = languages.dictionary
-            codes, keys = languages.indices.to_numpy(), np.array([language_key(x) for x in names.to_pylist()], np.uint64)
-            parts, rows = cut_texts(batch.column(1), BREAKS)
-            for words in hashed_words(parts, WORDS, RUN_BYTES):
-                if len(words.hash) < width:
-                    continue
-                row = np.repeat(np.arange(words.rows), np.diff(words.row_words))
-                code = codes[rows[words.first_row + row]]
-                broken = np.cumsum(BREAKS[words.data])
-                piece = broken[words.start] + row  # grows at marks and from row to row
-                count = len(words.hash) - width + 1
-                whole = np.flatnonzero(piece[:count] == piece[width - 1 :])
-
-                def key(first: int, stop: int) -> np.ndarray:
-                    return shingle_hashes(words.hash, stop - first)[first + whole] ^ keys[code[whole]]
-
-                whole = whole[wanted(key)] if wanted else whole
-                own, at, times = np.unique(key(0, width), return_index=True, return_counts=True)
-                at = whole[at]
-                phrases = phrase_texts(words.data, words.start, words.end, at, width)
-                columns = [names.take(pa.array(code[at])), phrases, pa.array(own.view(np.int64)), pa.array(times, pa.int64())]
-                if width == 1:
-                    seen = np.bincount(code, minlength=len(names))
-                    columns = [pa.concat_arrays([x, y]) for x, y in zip(columns, [names, pa.nulls(len(names), pa.string()), pa.nulls(len(names), pa.int64()), pa.array(seen, pa.int64())])]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "f"])
+        for at in places(batches, width, wanted):
+            own, index, times = np.unique(at.key, return_index=True, return_counts=True)
+            phrases = phrase_texts(at.words.data, at.words.start, at.words.end, at.first[index], width)
+            columns = [at.names.take(pa.array(at.code[index])), phrases, pa.array(own.view(np.int64)), pa.array(times, pa.int64())]
+            if width == 1:
+                n = len(at.names)
+                seen = [at.names, pa.nulls(n, pa.string()), pa.nulls(n, pa.int64()), pa.array(np.bincount(at.code, minlength=n), pa.int64())]
+                columns = [pa.concat_arrays(pair) for pair in zip(columns, seen)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "f"])
 
     found = texts.mapInArrow(run, "lang string, phrase string, key long, f long")
     return found.groupBy("lang", "phrase").agg(F.max("key").alias("key"), F.sum("f").alias("f"))
 
 
+def maybe_frequent(texts: DataFrame, width: int, wanted, least: int) -> PhraseMap:
+    """Map of all wanted phrases with ``least`` occurrences, and of a few others.
+
+    Most phrases are rare. Their places are counted by a part of their hash, which takes far less room than their texts;
+    phrases that share it only seem more frequent than they are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at in places(batches, width, wanted):
+            own, times = np.unique(at.key >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(times, pa.int64())], names=["part", "f"])
+
+    found = texts.mapInArrow(run, "part long, f long").groupBy("part").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    return PhraseMap(stored(found.select(F.shiftleft("part", 64 - COUNTED_BITS).alias("key")), "frequent-parts"))
+
+
 def ratio(a: Column, parts: Column) -> Column:
     """Score, rounded down; products may exceed 64 bits."""
     return F.call_function("div", a.cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(8,0)"), parts.cast("decimal(20,0)"))
@@ -181,7 +215,8 @@ def collocations(
     counted = stored(count_phrases(source, 1, None).where(frequent | F.col("phrase").isNull()), "words")
     words, totals = counted.where("phrase is not null"), counted.where("phrase is null").select("lang", F.col("f").alias("n"))
     word_map = PhraseMap(words)
-    pairs = stored(count_phrases(source, 2, lambda key: word_map.among(key(0, 1)) & word_map.among(key(1, 2))).where(frequent), "word-pairs")
+    likely = maybe_frequent(source, 2, lambda key: word_map.among(key(0, 1)) & word_map.among(key(1, 2)), least)
+    pairs = stored(count_phrases(source, 2, lambda key: likely.among(key(0, 2))).where(frequent), "word-pairs")
     pair_map = PhraseMap(pairs)
     pair_scores = stored(scored(pairs.withColumnRenamed("f", "a"), words).join(pairs.select("lang", "phrase", "key"), ["lang", "phrase"]), "pair-scores")
 
