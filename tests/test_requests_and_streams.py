@@ -11,7 +11,7 @@ from specguard.plans import model_queries as MQ
 from specguard.plans import queries as Q
 from specguard.sources.requests import SchemaMismatchError
 from specguard.sources.tables import read_table
-from specguard.sources.typed import parsed_ts
+from specguard.sources.typed import parsed_ts, typed_lines
 from specguard.streaming import stream as ST
 
 DAY = dt.date(2026, 3, 31)
@@ -90,7 +90,8 @@ def test_scores_do_not_depend_on_how_lines_arrive(spark, small_dir, tmp_path, pa
     new = read_table(spark, small_dir, "new_order_lines")
     for part in range(parts):
         new.filter(F.abs(F.hash("item_pk")) % parts == part).coalesce(1).write.mode("append").parquet(source)
-        scores = ST.score_order_stream(spark, source, out, score)
+        lines = typed_lines(ST.read_incoming_stream(spark, source), extra=["received_at"])
+        scores = ST.score_order_stream(spark, lines, out, score)
     found = {r["order_code"]: r["n"] for r in scores.collect()}
     typed = Q.typed_incoming(spark, small_dir)
     assert found == {r["order_code"]: r["n"] for r in score(typed, typed.select("order_code").distinct()).collect()}
