@@ -55,19 +55,11 @@ def key_profile(lines: DataFrame, kind: str, approx_rsd: float | None = None) ->
 
 
 def std_time(lines: DataFrame) -> DataFrame:
-    """Line count and sample standard deviation of order times per IP, phone and card."""
-    parts = []
-    for kind, (key, _) in PROFILES.items():
-        parts.append(
-            lines.filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key"))
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.stddev_samp("timeutc").alias("std_timeutc"))
-            .select(F.lit(kind).alias("key_type"), "key", "n_lines", "std_timeutc")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Line count and sample standard deviation of order times per IP, phone and card, in one pass over the lines."""
+    keys = F.array(*[F.struct(F.lit(kind).alias("key_type"), F.col(key).alias("key")) for kind, (key, _) in PROFILES.items()])
+    keyed = lines.select("timeutc", F.inline(keys)).where("key is not null")
+    return keyed.groupBy("key_type", "key").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.stddev_samp("timeutc").alias("std_timeutc"))
 
 
 def ip_daily_counts(lines: DataFrame) -> DataFrame:

@@ -250,23 +250,30 @@ def feature_importance(spark: SparkSession, data_dir: str, first_day=None, last_
 
 
 def build_training_features_daily(spark: SparkSession, data_dir: str, month: str | None = None,
-                                  version: str = DEFAULT_VERSION, overwrite: bool = False,
-                                  strict: bool = False) -> DataFrame:
-    """Saved, scaled long feature rows with label and split of a model month.
+                                  version: str = DEFAULT_VERSION, overwrite: bool = False, strict: bool = False,
+                                  first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Saved, scaled long feature rows with label and split of a model month's daily snapshots.
 
-    With ``strict`` the job fails when order attributes differ across lines; otherwise the
-    offending orders are recorded next to the saved set and the job continues."""
+    Another range of days may be given; a side left out is the month's. With ``strict`` the job fails when order
+    attributes differ across lines; otherwise the offending orders are recorded next to the saved set."""
     month = default_month(spark, data_dir, month)
+    first, last = T.month_range(month)
+    days = (first_day or first, last_day or last)
+    usual = days == (first, last) and version != "v0.0.2"
     ts = T.training_set_for_model(spark, data_dir, Q.typed_history(spark, data_dir), version, month,
-                                  overwrite=overwrite, strict=strict)
+                                  overwrite=overwrite, strict=strict, days=None if usual else days)
     return _long_with_split(ts)
 
 
 def build_training_features_month(spark: SparkSession, data_dir: str, month: str | None = None,
-                                  version: str = "v0.0.2", overwrite: bool = False, strict: bool = False) -> DataFrame:
+                                  version: str = "v0.0.2", overwrite: bool = False, strict: bool = False,
+                                  as_of: dt.date | None = None) -> DataFrame:
+    """The same of the single window that ends before the month of ``as_of``, by default the month's run date."""
     month = default_month(spark, data_dir, month)
+    as_of = as_of or T.month_run_date(month)
+    usual = as_of == T.month_run_date(month) and version == "v0.0.2"
     ts = T.training_set_for_model(spark, data_dir, Q.typed_history(spark, data_dir), version, month,
-                                  overwrite=overwrite, strict=strict)
+                                  overwrite=overwrite, strict=strict, as_of=None if usual else as_of)
     return _long_with_split(ts)
 
 

@@ -210,18 +210,27 @@ def training_set_for_range(spark: SparkSession, data_dir: str, typed: DataFrame,
 
 
 def training_set_for_model(spark: SparkSession, data_dir: str, typed: DataFrame, version: str, month: str,
-                           overwrite: bool = False, strict: bool = False) -> TrainingSet:
+                           overwrite: bool = False, strict: bool = False, days: tuple[dt.date, dt.date] | None = None,
+                           as_of: dt.date | None = None) -> TrainingSet:
     """Training set of a model generation and month: daily snapshots (v0.0.3 and later) or
-    the older single monthly window (v0.0.2)."""
-    path = os.path.join(artefact_root(spark, data_dir), version, month)
+    the older single monthly window (v0.0.2).
+
+    ``days`` asks for the daily snapshots of another range, and ``as_of`` for the single window of another run date,
+    whatever the version. Such sets have folders of their own below the month's."""
+    run_date, path = month_run_date(month), os.path.join(artefact_root(spark, data_dir), version, month)
+    if days is not None:
+        path = os.path.join(path, f"days_{days[0]:%Y%m%d}_{days[1]:%Y%m%d}")
+    elif as_of is not None:
+        path = os.path.join(path, f"window_{as_of:%Y%m%d}")
+    elif version == "v0.0.2":
+        as_of = run_date
     if TrainingSet.complete(path) and not overwrite:
         return TrainingSet(spark, path)
-    run_date = month_run_date(month)
-    if version == "v0.0.2":
-        first_day, last_day = run_date - dt.timedelta(days=30), run_date
-        feats = FT.order_features_month(typed, run_date)
+    if as_of is not None:
+        first_day, last_day = as_of - dt.timedelta(days=30), as_of
+        feats = FT.order_features_month(typed, as_of)
     else:
-        first_day, last_day = month_range(month)
+        first_day, last_day = days or month_range(month)
         feats = FT.order_features_daily(typed, first_day, last_day)
     check_consistency(typed, first_day, last_day, strict, os.path.join(path, "inconsistent_orders"))
     return build_training_set(feats, path, overwrite=True)

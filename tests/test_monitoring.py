@@ -12,6 +12,8 @@ from specguard.operators.evaluate import split_metrics
 from specguard.operators.history import order_fraud_history, speculation_report
 from specguard.operators.rings import order_rings
 from specguard.operators.running import running_totals
+from specguard.plans import model_queries as MQ
+from specguard.plans import queries as Q
 from specguard.plans import scoring
 from specguard.session import artefact_root
 from specguard.streaming import stream
@@ -165,3 +167,12 @@ def test_stream_scores_only_depend_on_all_lines(spark, tmp_path, order):
     for o in {line[1] for line in lines}:
         own = [line for line in lines if line[1] == o]
         assert found[o] == len({x[0] for x in lines for y in own for c in (2, 3, 4) if x[c] is not None and x[c] == y[c]})
+
+
+def test_training_features_of_other_days(spark, small_dir):
+    """The two jobs give the rows that were asked for, whatever the version's own kind of window is."""
+    first, last = dt.date(2026, 4, 10), dt.date(2026, 4, 12)
+    daily = MQ.build_training_features_daily(spark, small_dir, "202604", first_day=first, last_day=last)
+    assert daily.select("as_of", "order_code").distinct().count() == Q.order_features_daily(spark, small_dir, first, last).count()
+    monthly = MQ.build_training_features_month(spark, small_dir, "202604", version="v0.0.3", as_of=dt.date(2026, 4, 1))
+    assert {r["as_of"] for r in monthly.select("as_of").distinct().collect()} == {dt.date(2026, 4, 1)}
