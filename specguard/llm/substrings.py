@@ -4,8 +4,8 @@ Texts are parsed at triggers: places where the rolling hash of a few bytes is th
 surroundings. Triggers depend on the bytes around them alone, so a repeated string is parsed alike
 wherever it stands, and the surroundings are chosen so that every string of the given length holds
 one. Each trigger with all strings of that length around it makes a phrase. The dictionary of
-phrases is resolved once: phrases that an earlier document has in full go entirely, and only those
-that share their trigger with different phrases are compared string by string.
+phrases is resolved in two steps: by their hashes, phrases that an earlier document has in full go
+entirely; only where a trigger has different phrases, their bytes are compared string by string.
 
 Suffix arrays would sort every position of the dictionary. Most text is unique, so here phrases
 without a partner are dropped first, and hashes of fixed-length strings group what is left.
@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specguard.llm.storage import stored
 from specguard.llm.wordhash import mix, prefix_hashes, run_hashes, text_slices
 
 TRIGGER_BYTES = 24
@@ -53,7 +54,8 @@ def triggers(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     # A gram is a trigger if it is the lowest of any string that holds it: no more than the highest of their minima.
     edge = np.zeros(around - 1, np.uint64)
     place = np.flatnonzero(grams <= ~lowest(~np.concatenate((edge, low, edge)), around))
-    return place, np.searchsorted(bounds, place, "right") - 1, grams[place]
+    # Triggers have low hashes; mixed again, they spread over groups and maps.
+    return place, np.searchsorted(bounds, place, "right") - 1, mix(grams[place])
 
 
 def _phrases(batch: pa.RecordBatch, length: int, known: np.ndarray | None):
@@ -71,6 +73,38 @@ def _phrases(batch: pa.RecordBatch, length: int, known: np.ndarray | None):
             yield data, bounds[row], row + first_row, low, high, key, phrase
 
 
+def _grouped(key: np.ndarray) -> pa.RecordBatch:
+    """Sorted trigger keys by group: of each key the part that its group doesn't say."""
+    group = (key >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+    part = (key >> np.uint64(32 - GROUP_BITS)).astype(np.uint32)
+    edge = np.searchsorted(group, np.arange((1 << GROUP_BITS) + 1))
+    parts = [part[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << GROUP_BITS)), pa.array(parts)], names=["part", "keys"])
+
+
+def trigger_map(keys: DataFrame, repeated: bool, name: str) -> np.ndarray:
+    """A bit map of grouped trigger keys, or of those that stand there more than once; few others share their bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for group, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held.setdefault(group, []).append(np.frombuffer(part.as_buffer(), np.uint32))
+        for group in list(held):
+            found = np.concatenate(held.pop(group))
+            if repeated:
+                found.sort()
+                found = found[1:][found[1:] == found[:-1]]
+            slots = np.zeros(1 << MAP_BITS - GROUP_BITS, bool)
+            slots[found >> np.uint32(32 - MAP_BITS + GROUP_BITS)] = True
+            yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([np.packbits(slots, bitorder="little").tobytes()])], names=["part", "keys"])
+
+    known = np.zeros((1 << GROUP_BITS, 1 << MAP_BITS - GROUP_BITS - 3), np.uint8)
+    for row in stored(keys.repartition(1 << GROUP_BITS, "part").mapInArrow(run, "part long, keys binary"), name).collect():
+        known[row["part"]] = np.frombuffer(row["keys"], np.uint8)
+    return known.reshape(-1)
+
+
 def shared_triggers(texts: DataFrame, length: int) -> np.ndarray:
     """A bit map of the trigger hashes that stand in more than one document, and few others."""
 
@@ -82,36 +116,13 @@ def shared_triggers(texts: DataFrame, length: int) -> np.ndarray:
             row, key = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((row, key))
             row, key = row[order], key[order]
-            fresh = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))
-            # The part of a key that its group doesn't say; twice if it stands in several documents of this batch.
-            row, key = row[fresh], key[fresh]
+            key = key[np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))]
+            # Twice if it stands in several documents of this batch.
             count = np.ones(len(key), bool)
             count[2:] = (key[2:] != key[1:-1]) | (key[2:] != key[:-2])
-            key = key[count]
-            group = (key >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-            part = (key >> np.uint64(32 - GROUP_BITS)).astype(np.uint32)
-            edge = np.searchsorted(group, np.arange((1 << GROUP_BITS) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << GROUP_BITS)), pa.array([part[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])])], names=["part", "keys"]
-            )
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for group, keys in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.setdefault(group, []).append(np.frombuffer(keys.as_buffer(), np.uint32))
-        for group in list(held):
-            keys = np.sort(np.concatenate(held.pop(group)))
-            slots = np.zeros(1 << MAP_BITS - GROUP_BITS, bool)
-            slots[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - MAP_BITS + GROUP_BITS)] = True
-            yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([np.packbits(slots, bitorder="little").tobytes()])], names=["part", "keys"])
+            yield _grouped(key[count])
 
-    shape = "part long, keys binary"
-    parts = texts.mapInArrow(keys, shape).repartition(1 << GROUP_BITS, "part").mapInArrow(repeated, shape).collect()
-    known = np.zeros((1 << GROUP_BITS, 1 << MAP_BITS - GROUP_BITS - 3), np.uint8)
-    for row in parts:
-        known[row["part"]] = np.frombuffer(row["keys"], np.uint8)
-    return known.reshape(-1)
+    return trigger_map(texts.mapInArrow(keys, "part long, keys binary"), True, "shared-triggers")
 
 
 def first_of(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -137,62 +148,93 @@ def merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return owner[fresh], start[fresh], reach[last] - shift[last]
 
 
-_SPANS = "trigger long, id long, start long, end long, phrase binary"
+_HASHED = "trigger long, id long, start long, end long, phrase long"
+_WHOLE = "id long, start long, end long, part long, keys binary"
+_PHRASES = "trigger long, id long, start long, phrase binary"
+_SPANS = "id long, start long, end long"
+#: Phrases whose bytes are sent at once.
+_SENT = 1 << 16
+
+
+def _rows(shape: str, *columns) -> pa.RecordBatch:
+    arrays = [x if isinstance(x, pa.Array) else pa.array(np.asarray(x).astype(np.int64)) for x in columns]
+    return pa.RecordBatch.from_arrays(arrays, names=[column.split()[0] for column in shape.split(", ")])
 
 
-def _batch(trigger, ids, start, end, phrase) -> pa.RecordBatch:
-    arrays = [*(pa.array(np.asarray(x).astype(np.int64)) for x in (trigger, ids, start, end)), phrase]
-    return pa.RecordBatch.from_arrays(arrays, names=["trigger", "id", "start", "end", "phrase"])
+def _marked(batch: pa.RecordBatch, length: int, known: np.ndarray):
+    """Phrases of a batch slice by slice, with their ids and whether the batch has them under a smaller id."""
+    found = list(_phrases(batch, length, known))
+    if found:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        owner = [ids[x[2]] for x in found]
+        again = np.concatenate(owner) > first_of(np.concatenate([x[6] for x in found]), np.concatenate(owner))
+        edges = np.cumsum([len(who) for who in owner])[:-1]
+        yield from zip(found, owner, np.split(again, edges))
 
 
-def _open_phrases(length: int, known: np.ndarray):
-    """Spans already known to repeat within a batch, and each batch's first occurrence of every other phrase."""
+def _hashed_phrases(length: int, known: np.ndarray):
+    """Phrases by their hashes; spans that repeat within a batch come without one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_phrases(batch, length, known))
-            if not found:
-                continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            owner = [ids[row] for _, _, row, _, _, _, _ in found]
-            again = np.concatenate(owner) > first_of(np.concatenate([x[6] for x in found]), np.concatenate(owner))
-            at = 0
-            for (data, origin, _, low, high, key, _), who in zip(found, owner):
-                old = again[at : at + len(key)]
-                at += len(key)
-                spans = merged(who[old], (low - origin)[old], (high - origin)[old])
-                yield _batch(spans[1], *spans, pa.nulls(len(spans[0]), pa.binary()))
-                low, high, new = low[~old], high[~old], ~old
-                size = high - low
-                offsets = np.append(0, np.cumsum(size)).astype(np.int32)
-                content = data[np.repeat(low - offsets[:-1], size) + np.arange(offsets[-1])]
-                phrases = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-                yield _batch(key[new].view(np.int64), who[new], low - origin[new], high - origin[new], phrases)
+            for (_, origin, _, low, high, key, phrase), who, old in _marked(batch, length, known):
+                low, high, new = low - origin, high - origin, ~old
+                spans = merged(who[old], low[old], high[old])
+                yield _rows(_HASHED, spans[1], *spans, pa.nulls(len(spans[0]), pa.int64()))
+                yield _rows(_HASHED, key[new].view(np.int64), who[new], low[new], high[new], phrase[new].view(np.int64))
 
     return run
 
 
-def _resolve(length: int):
-    """Repeated spans among all phrases of the triggers in a partition, besides those known already."""
+def _whole_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of phrases that an earlier document has in full, and the triggers that have different phrases."""
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    known = table.column(4).is_null()
+    spans = [table.filter(known).select([1, 2, 3])]
+    trigger, ids, start, end, phrase = (x.to_numpy() for x in table.filter(pc.invert(known)).columns)
+    spans.append(pa.Table.from_batches([_spans_of(ids, start, end, ids > first_of(phrase, ids))]))
+    for batch in pa.concat_tables([x.cast(spans[1].schema) for x in spans]).to_batches():
+        yield _rows(_WHOLE, *batch.columns, pa.nulls(batch.num_rows, pa.int64()), pa.nulls(batch.num_rows, pa.binary()))
+    mixed = _grouped(np.unique(trigger[first_of(trigger, phrase) != phrase].view(np.uint64)))
+    none = pa.nulls(mixed.num_rows, pa.int64())
+    yield _rows(_WHOLE, none, none, none, *mixed.columns)
+
+
+def _open_phrases(length: int, mixed: np.ndarray):
+    """The bytes of each batch's first occurrence of every phrase whose trigger has different ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (data, origin, _, low, high, key, _), who, old in _marked(batch, length, mixed):
+                fresh = np.flatnonzero(~old & (high - low >= length))
+                for at in range(0, len(fresh), _SENT):
+                    some = fresh[at : at + _SENT]
+                    size = (high - low)[some]
+                    offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+                    content = data[np.repeat(low[some] - offsets[:-1], size) + np.arange(offsets[-1])]
+                    phrases = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+                    yield _rows(_PHRASES, key[some].view(np.int64), who[some], (low - origin)[some], phrases)
+
+    return run
+
+
+def _compared_strings(length: int):
+    """Repeated spans among the different phrases of the triggers in a partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held)
-        known = table.column(4).is_null()
-        yield from table.filter(known).to_batches()
-        table = table.filter(pc.invert(known))
-        if not table.num_rows:
-            return
-        trigger, ids, start, end = (table.column(k).to_numpy() for k in range(4))
-        phrases = table.column(4)
+        trigger, ids, start = (table.column(k).to_numpy() for k in range(3))
+        phrases = table.column(3)
         whole = np.concatenate([run_hashes(prefix_hashes(data), bounds[:-1], bounds[1:]) for _, data, bounds in text_slices(phrases)])
-        again = ids > first_of(whole, ids)
-        yield _spans_of(ids, start, end, again)
-        # Phrases that stand first, but whose trigger also has other phrases.
+        # Whole copies are known already, and their first occurrence stands for them.
         mixed = (first_of(trigger, whole) != whole) | (first_of(trigger, ~whole) != ~whole)
-        rest = np.flatnonzero(~again & mixed & (end - start >= length))
+        rest = np.flatnonzero((ids == first_of(whole, ids)) & mixed)
         hashes, owner, place = [], [], []
         for row, data, bounds in text_slices(phrases.take(pa.array(rest))):
             count = np.diff(bounds) - length + 1
@@ -211,8 +253,7 @@ def _resolve(length: int):
 
 
 def _spans_of(ids: np.ndarray, start: np.ndarray, end: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-    spans = merged(ids[chosen], start[chosen], end[chosen])
-    return _batch(np.zeros(len(spans[0])), *spans, pa.nulls(len(spans[0]), pa.binary()))
+    return _rows(_SPANS, *merged(ids[chosen], start[chosen], end[chosen]))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -224,8 +265,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = shared_triggers(source, length)
-    phrases = source.mapInArrow(_open_phrases(length, known), _SPANS).repartition("trigger")
-    return phrases.mapInArrow(_resolve(length), _SPANS).select("id", "start", "end")
+    hashed = source.mapInArrow(_hashed_phrases(length, known), _HASHED).repartition("trigger")
+    whole = stored(hashed.mapInArrow(_whole_phrases, _WHOLE), "repeated-phrases")
+    mixed = trigger_map(whole.where("part is not null").select("part", "keys"), False, "mixed-triggers")
+    phrases = source.mapInArrow(_open_phrases(length, mixed), _PHRASES).repartition("trigger")
+    strings = stored(phrases.mapInArrow(_compared_strings(length), _SPANS), "repeated-strings")
+    return whole.where("part is null").select("id", "start", "end").union(strings)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
