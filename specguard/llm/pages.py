@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: The rest of a tag. Quotes count only where a value begins with them: in a="x > y", not in a=it's.
+_REST = r"(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>])*+"
+#: Comments, elements without text of the page (closed at once or by their end tag), and all other tags.
 _PIECES = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|$)"
+    rf"|<(script|style|noscript|template|textarea|svg|title)(?=[\s/>])(?:/>|{_REST}(?:(?<=[\s\"']/)>|>.*?(?:</\1\s*>|$)))"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_REST})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -86,7 +90,7 @@ class Element:
 
 
 def read_page(page: str) -> Element:
-    """Tree of block elements. Scripts, styles, comments and the head are left out; inline elements join their block."""
+    """Tree of block elements. Scripts, styles, comments and titles are left out; inline elements join their block."""
     root = Element("html")
     at, last, link = root, 0, False
 

@@ -294,9 +294,18 @@ def test_page_text(spark):
         "<p>They live in\n many   houses,<br>and in the street.<p>Most people like them.</article><script>'<p>no</p>'</script>"
         "<div class='comments'><p>I like them too, very much.</p></div><footer>&copy; Someone</footer></body></html>"
     )
-    rows = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
+    # The same page as careless authors write it.
+    careless = [
+        page.replace("</head>", ""),
+        page.replace("</head><body>", "<style />"),
+        page.replace("<article>", "<svg/><article>").replace("<h1>", "<h1><svg width='5' />"),
+        page.replace("<article>", "<article title=it's>"),
+        page.replace("<article>", "<article title='a > b' lang=\"en\">"),
+    ]
+    rows = spark.createDataFrame([(1, page), (2, None), (3, ""), *enumerate(careless, 4)], "page_id long, html string")
     found = {r["id"]: r["text"] for r in pages.extract_main_text(rows, trees).collect()}
-    assert found == {1: "Cats & dogs\nThey live in many houses, and in the street.\nMost people like them.", 2: "", 3: ""}
+    text = "Cats & dogs\nThey live in many houses, and in the street.\nMost people like them."
+    assert found == {1: text, 2: "", 3: ""} | {k: text for k, _ in enumerate(careless, 4)}
 
 
 def test_page_report_has_one_row_per_page(spark, tmp_path):
