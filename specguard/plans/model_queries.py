@@ -344,7 +344,7 @@ def _run_date(spark: SparkSession, data_dir: str, as_of: dt.date | None) -> dt.d
 
 def union_history_new(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     typed, typed_new, req = _history_and_requests(spark, data_dir)
-    RQ.assert_stackable(row_contract(spark, data_dir))
+    Q.check_stackable(spark, data_dir)
     hist = RQ.history_before(typed, _run_date(spark, data_dir, as_of))
     return RQ.union_history_new(hist, typed_new, req)
 

@@ -18,7 +18,8 @@ from specguard.operators import measures as M
 from specguard.operators import profiles as P
 from specguard.plans import features as FT
 from specguard.schema import PROFILES, WINDOW_DAYS
-from specguard.sources.tables import read_table
+from specguard.sources import requests as RQ
+from specguard.sources.tables import read_table, table_path
 from specguard.sources.typed import bad_order_dates, lines_between, typed_lines
 
 _SPAN = WINDOW_DAYS - 1
@@ -37,6 +38,12 @@ def typed_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_lines(read_table(spark, data_dir, "new_order_lines"), extra=["received_at"])
 
 
+def check_stackable(spark: SparkSession, data_dir: str) -> None:
+    """Fail if incoming lines lack a column of the history, or have it with another type."""
+    files = [spark.read.parquet(table_path(data_dir, name)) for name in ("order_lines", "new_order_lines")]
+    RQ.assert_stackable(RQ.row_contract(*files))
+
+
 def requested_codes(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
     """Order codes of score requests with surrounding white space removed."""
     req = read_table(spark, data_dir, "score_requests")
@@ -221,6 +228,7 @@ def order_features_month(spark: SparkSession, data_dir: str, as_of: dt.date | No
 
 
 def order_features_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    check_stackable(spark, data_dir)
     return FT.order_features_for_orders(
         partial(typed_history, spark, data_dir), typed_incoming(spark, data_dir), requested_codes(spark, data_dir)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from specguard.operators.explain import value_text
 from specguard.plans import model_queries as MQ
+from specguard.plans import pipeline_queries as PQ
 from specguard.plans import queries as Q
 from specguard.sources.requests import SchemaMismatchError
 from specguard.sources.tables import read_table
@@ -48,10 +49,11 @@ def test_order_times_have_no_zone(spark):
 
 
 def test_numbers_have_a_decimal_at_every_size(spark):
-    values = [3.0, 0.25, 25849000.0, 1e15, -2.5e16, 1e21, 0.0, 1e-20]
+    values = [3.0, 0.25, 25849000.0, 1e15, -2.5e16, 1e21, 0.0, 1e-20, -1.25e-5, 0.1 + 0.2, 123456789.125]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(value_text(F.col("v"))).collect()
     assert [r[0] for r in rows] == [
-        "3.0", "0.25", "25849000.0", "1000000000000000.0", "-25000000000000000.0", "1000000000000000000000.0", "0.0", "1.0E-20",
+        "3.0", "0.25", "25849000.0", "1000000000000000.0", "-25000000000000000.0", "1000000000000000000000.0", "0.0",
+        "0.00000000000000000001", "-0.0000125", "0.30000000000000004", "123456789.125",
     ]
 
 
@@ -61,12 +63,13 @@ def test_requests_with_nulls_get_their_answer(spark):
     assert {r["request_id"]: r["status"] for r in MQ._join_answers(requests, answers).collect()} == {1: "x", 2: "y"}
 
 
-def test_missing_column_stops_the_stacking(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("query", [MQ.union_history_new, PQ.merge_new_order_lines, Q.order_features_for_orders])
+def test_missing_column_stops_the_stacking(spark, small_dir, tmp_path, query):
     for name in ("order_lines", "score_requests"):
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     read_table(spark, small_dir, "new_order_lines").drop("ward").write.parquet(f"{tmp_path}/new_order_lines.parquet")
     with pytest.raises(SchemaMismatchError, match="ward"):
-        MQ.union_history_new(spark, str(tmp_path))
+        query(spark, str(tmp_path))
 
 
 def test_line_is_late_after_an_hour_and_a_fraction(spark):
