@@ -141,17 +141,19 @@ def _summaries(width: int, percent: int, ranks: np.ndarray):
     return run
 
 
-def _plausible(percent: int, orders: int):
-    """Keeps pairs that share early shingles in so many other orders and differ by little enough."""
+def _plausible(percent: int):
+    """Keeps pairs that differ by little enough and, where only links count, share early shingles in all orders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
-            for row in zip(*(batch.column(name).to_pylist() for name in ("n_shingles_a", "n_shingles_b", "others_a", "others_b", "odd_a", "odd_b"))):
-                n_a, n_b, others_a, others_b, odd_a, odd_b = row
-                share = all(len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) for x, y in zip(others_a[:orders], others_b))
-                good.append(share and (100 + percent) * least_difference(odd_a, odd_b) <= (100 - percent) * (n_a + n_b))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            for row in zip(*(batch.column(name).to_pylist() for name in ("least", "n_shingles_a", "n_shingles_b", "others_a", "others_b", "odd_a", "odd_b"))):
+                least, n_a, n_b, others_a, others_b, odd_a, odd_b = row
+                share = least < percent or all(
+                    len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) for x, y in zip(others_a, others_b)
+                )
+                good.append(share and (100 + least) * least_difference(odd_a, odd_b) <= (100 - least) * (n_a + n_b))
+            yield batch.select(["a", "b", "least"]).filter(pa.array(good, pa.bool_()))
 
     return run
 
@@ -194,36 +196,39 @@ def near_duplicates(
     common = postings.groupBy("id").agg(F.count("*").alias("n")).join(known, "id")
     common = common.select("id", "several", (F.col("n") / F.col("n_shingles")).alias("share"))
     hubs = postings.join(common, "id").groupBy("shingle").agg(
-        F.max(F.struct(~F.col("several"), "share", "id")).alias("best"), F.min("id").alias("low"), F.max("id").alias("high")
+        F.max(F.struct(~F.col("several"), "share", "id")).alias("best"), F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")
     )
-    hubs = hubs.where("low < high").select("shingle", F.col("best.id").alias("hub"))
+    hubs = hubs.where("low < high").select("shingle", F.col("best.id").alias("hub"), (F.col("n") > 2).alias("crowded"))
     to_hub = stored(postings.join(hubs, "shingle").join(common.where("several").select("id", "several"), "id", "left"), "hub-postings")
 
-    def compared(pairs: DataFrame, least: int, orders: int) -> DataFrame:
-        """Of ``a``, ``b`` pairs those with a similarity of ``least`` %, and both sets."""
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Of ``a``, ``b`` pairs those with a similarity of their ``least`` %, and both sets."""
         sizes = beside(pairs, all_sets, "n_shingles")
-        sizes = sizes.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * least)
+        sizes = sizes.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * F.col("least"))
         sizes = stored(sizes, "candidate-pairs")
         traits = maybe_in(all_sets, "id", ends(sizes)).select("id", "others", "odd")
-        likely = beside(sizes, traits, "others", "odd").mapInArrow(_plausible(least, orders), f"a {kind}, b {kind}")
+        likely = beside(sizes, traits, "others", "odd").mapInArrow(_plausible(percent), f"a {kind}, b {kind}, least int")
         likely = stored(likely, "likely-pairs")
         # Whole sets only of documents that are left in a pair.
         texts = maybe_in(source, "id", ends(likely)).join(ends(likely), "id")
         full = stored(texts.mapInArrow(_full_sets(width), f"id {kind}, shingles array<long>"), "shingle-sets")
         both = F.size(F.array_intersect("shingles_a", "shingles_b"))
         either = F.size("shingles_a") + F.size("shingles_b") - both
-        return beside(likely, full, "shingles").where(both * 100 >= either * least)
+        return beside(likely, full, "shingles").where(both * 100 >= either * F.col("least"))
 
-    pairs = to_hub.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    close = stored(changes(compared(pairs, max(0, 2 * percent - 100), 0), percent), "changes-to-hubs")
+    # How far from a hub a document is matters only where a third one may be like it. Two by themselves are linked or not.
+    least = F.when(F.max("crowded"), max(0, 2 * percent - 100)).otherwise(percent).alias("least")
+    pairs = to_hub.where("id <> hub").groupBy(F.col("id").alias("a"), F.col("hub").alias("b")).agg(least)
+    close = stored(changes(compared(pairs), percent), "changes-to-hubs")
     stars = close.where("linked").select("a", "b")
     groups = connected_components(stars)
     component = F.coalesce("component", "id").alias("component")
 
     # By shingle: two documents with the same hub, unless the hub already tells that they can't be linked.
     place = close.groupBy(F.col("a").alias("id"), F.col("b").alias("hub")).agg(F.when(F.max("linked"), LINKED).otherwise(NEAR).alias("place"))
-    place = place.union(hubs.select(F.col("hub").alias("id"), "hub", F.lit(LINKED)).distinct())
-    grouped = to_hub.join(place, ["id", "hub"], "left").join(groups, "id", "left")
+    crowded = to_hub.where("crowded")
+    place = place.union(crowded.select(F.col("hub").alias("id"), "hub", F.lit(LINKED)).distinct())
+    grouped = crowded.join(place, ["id", "hub"], "left").join(groups, "id", "left")
     grouped = grouped.select("shingle", "id", component, F.when(F.col("several"), ANYWHERE).otherwise(F.coalesce("place", F.lit(FAR))).alias("place"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("place").alias("z"))
     grouped = stored(grouped.join(mixed.where(f"x < y and z >= {FAR}").select("shingle"), "shingle"), "undecided-shingles")
@@ -231,7 +236,7 @@ def near_duplicates(
 
     # By change: documents near the same hub, one of them not linked with it.
     open_hubs = close.where("not linked").select("b").distinct()
-    edits = close.join(open_hubs, "b").dropDuplicates(["a", "b"]).join(groups.withColumnRenamed("id", "a"), "a", "left")
+    edits = close.where(F.col("least") < percent).join(open_hubs, "b").dropDuplicates(["a", "b"]).join(groups.withColumnRenamed("id", "a"), "a", "left")
     edits = edits.select(F.col("b").alias("hub"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"), "linked", "common", F.explode("changes").alias("change"))
     edits = stored(edits, "changes")
     made = edits.groupBy("hub", "change").agg(F.count("*").alias("n")).where("n > 1")
@@ -243,7 +248,7 @@ def near_duplicates(
         meetings(apart.where("telling"), apart.where("telling"), ["hub", "change"])
     )
 
-    linked = compared(by_shingle.union(by_change).distinct(), percent, ORDERS - 1).select("a", "b")
+    linked = compared(by_shingle.union(by_change).distinct().withColumn("least", F.lit(percent))).select("a", "b")
     links = stars.union(linked).union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
     found = connected_components(links)
     return all_sets.select("id", "n_shingles").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -261,7 +266,7 @@ def changes(pairs: DataFrame, percent: int) -> DataFrame:
     size, n, n_hub = F.size("changes"), F.size("shingles_a"), F.size("shingles_b")
     common = F.floor((size * (100 + percent) + (n_hub - n) * (100 - percent)) / (2 * (100 + percent)))
     linked = size * (100 + percent) <= (n + n_hub) * (100 - percent)
-    return pairs.withColumn("changes", changed).select("a", "b", linked.alias("linked"), common.alias("common"), "changes")
+    return pairs.withColumn("changes", changed).select("a", "b", "least", linked.alias("linked"), common.alias("common"), "changes")
 
 
 def meetings(rows: DataFrame, others: DataFrame, block: list[str]) -> DataFrame:
