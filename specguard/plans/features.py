@@ -100,12 +100,14 @@ def with_valid_from(lines: DataFrame, lag_days: int = 0) -> DataFrame:
 
 
 def features_for_targets(lines: DataFrame, order_targets: DataFrame, label: Column,
-                         token: str = INTERNAL_EMAIL_TOKEN, few: bool = False) -> DataFrame:
+                         token: str = INTERNAL_EMAIL_TOKEN, few: bool = False,
+                         wanted: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Feature rows for (order_code, as_of) targets over lines tagged with ``valid_from``.
 
     An order's lines join its targets on the order code with the window condition
     ``valid_from <= as_of <= date + 30``; key profiles are computed only for the keys and
     days the targets need; where these are ``few``, lines without one of their keys are left out first.
+    ``wanted`` may choose among the targets once the address, phone and card of their orders are known.
     """
     t = order_targets.select("order_code", "as_of").distinct()
     cond = (
@@ -116,6 +118,8 @@ def features_for_targets(lines: DataFrame, order_targets: DataFrame, label: Colu
     order_lines = t.join(lines, cond, "inner").drop(lines["order_code"])
     # One row per (as_of, order): small next to the lines, reused four times below.
     part = checkpointed(_order_part(order_lines, _KEYS, token))
+    if wanted is not None:
+        part = checkpointed(wanted(part))
     targets = None
     for kind, (key, _) in PROFILES.items():
         kt = part.select(F.lit(kind).alias("kind"), F.col(key).alias("k"), "as_of").filter(F.col("k").isNotNull())
@@ -141,6 +145,39 @@ def order_features_daily(typed: DataFrame, first_day: dt.date, last_day: dt.date
     return features_for_targets(lines, targets, label_from_check(), token)
 
 
+def touched_by(new_lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Chooses the (as_of, order) rows whose features new lines can change.
+
+    These have a new line in their window, dated as_of-30 to as_of, of the same order or with the order's address,
+    phone or card. A key's new days come as one row, so that a busy key multiplies no rows."""
+    columns = ["order_code", *(key for key, _ in PROFILES.values())]
+    keys = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("k")) for c in columns]))
+    days = new_lines.select("date", keys).where("k is not null").groupBy("kind", "k").agg(F.collect_set("date").alias("days"))
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        reached = F.exists("days", lambda day: F.col("as_of").between(day, F.date_add(day, _SPAN)))
+        hit = rows.select("as_of", F.col("order_code").alias("code"), keys).join(days, ["kind", "k"]).where(reached)
+        return rows.join(hit.select("as_of", F.col("code").alias("order_code")).distinct(), _KEYS, "left_semi")
+
+    return wanted
+
+
+def changed_features(history: Callable[[dt.date, dt.date], DataFrame], new_lines: DataFrame,
+                     token: str = INTERNAL_EMAIL_TOKEN) -> DataFrame:
+    """The rows of :func:`order_features_daily` that differ, or may differ, once new lines have joined the history.
+
+    ``history`` reads the typed history lines from one day to another: only days that share a window with a new
+    line are read. Without new lines there are no rows."""
+    first, last = new_lines.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    start, end = first - dt.timedelta(days=_SPAN), last + dt.timedelta(days=_SPAN)
+    old = history(start, end)
+    lines = with_valid_from(old.unionByName(new_lines.select(*old.columns)))
+    targets = lines.filter(F.col("date") >= F.lit(first)).select("order_code", F.col("date").alias("as_of"))
+    return features_for_targets(lines, targets, label_from_check(), token, few=True, wanted=touched_by(new_lines))
+
+
 def month_window(typed: DataFrame, as_of: dt.date) -> DataFrame:
     """Lines dated as_of-30 up to, not including, the first day of as_of's month."""
     start = as_of - dt.timedelta(days=_SPAN)

@@ -19,6 +19,7 @@ import datetime as dt
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
@@ -86,12 +87,15 @@ def month_range(month: str) -> tuple[dt.date, dt.date]:
 
 # ---------------------------------------------------------------- persistence helpers
 
-def _done(path: str, spark: SparkSession | None = None) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """A table folder is complete when Spark's success marker is present."""
-    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def _done(path: str) -> bool:
+    return is_complete(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate(), path)
+
+
 def write_once(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write a table unless a complete copy exists; ``overwrite`` replaces it. A partial
     write (no success marker) is always replaced, so a stopped job can simply rerun."""
@@ -415,6 +419,23 @@ def cross_validate(ts: TrainingSet, model_type: str) -> DataFrame:
     return spark.createDataFrame(out, "fold int, train_score double, valid_score double")
 
 
+def held_out_probabilities(vectors: DataFrame, family: str, n_features: int, folds: int = 5) -> DataFrame:
+    """Rows with ``fold`` and ``probability_1``, from a model that was trained on the other folds only.
+
+    All rows of an order share a fold. Rows are laid out by their keys, which training may depend on, so an order's
+    own label has no way into its probability."""
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = E.kfold_assign(vectors, folds).repartition(parts, "order_code").sortWithinPartitions("as_of", "order_code")
+    rows = checkpointed(rows)
+
+    def score(fold: int) -> DataFrame:
+        fitted = fit_model(family, rows.filter(F.col("fold") != fold), n_features)
+        return fitted.probability(rows.filter(F.col("fold") == fold)).select("as_of", "order_code", "label", "fold", "probability_1")
+
+    with ThreadPoolExecutor(folds) as pool:
+        return reduce(DataFrame.union, pool.map(inheritable_thread_target(vectors.sparkSession)(score), range(folds)))
+
+
 def feature_importance(ts: TrainingSet, fitted: FittedModel) -> DataFrame:
     """Forest importances by feature name, rank 1 = largest (ties by name)."""
     imp = fitted.model.featureImportances.toArray().tolist()

@@ -87,13 +87,17 @@ def files_of(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def files_tag(spark: SparkSession, path: str) -> str:
+    """Short name for the state of a table's files; another one once files are added or replaced."""
+    return hashlib.sha1("\n".join(files_of(spark, path)).encode()).hexdigest()[:12]
+
+
 def artefact_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for what was learned from the order history as it is now.
 
     Its name depends on the history's files. Once lines are added or replaced, features are built anew in another
     folder, with models of their own, and those of the former history stay as they were."""
-    files = files_of(spark, os.path.join(data_dir, "order_lines.parquet"))
-    return os.path.join(store_root(spark, data_dir), "learned", hashlib.sha1("\n".join(files).encode()).hexdigest()[:12])
+    return os.path.join(store_root(spark, data_dir), "learned", files_tag(spark, os.path.join(data_dir, "order_lines.parquet")))
 
 
 def checkpointed(df):
