@@ -1,8 +1,9 @@
 """Licence scans with a positional index of rare licence words.
 
 Each licence is known by a notice and by the key phrases that the notice must contain. The words of
-all phrases are counted over the corpus, and every phrase is looked up by its rarest words: where
-they stand at their relative positions, the phrase may start, and there it is read in full. A
+all phrases are counted over the corpus, and the rarest word of each is posted with its position in
+the phrase. A text's words are looked up in these postings once, however many licences there are. Where
+a posted word stands, its phrase may start, and its other words are compared, the rarer ones first. A
 licence is reported where all of its key phrases are found.
 """
 
@@ -39,7 +40,11 @@ NAMING_PHRASES = {
 NOTICES = (
     Licence(
         "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to "
+        "do so subject to the following conditions the above copyright notice and this permission notice shall be included in all "
+        "copies or substantial portions of the software",
         ("permission is hereby granted free of charge", "to any person obtaining a copy"),
     ),
     Licence("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
@@ -52,7 +57,12 @@ NOTICES = (
         "redistribution and use in source and binary forms with or without modification are permitted",
         ("redistribution and use in source and binary forms", "with or without modification"),
     ),
-    Licence("isc", "permission to use copy modify and or distribute this software for any purpose", ("permission to use copy modify and or distribute",)),
+    Licence(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies",
+        ("permission to use copy modify and or distribute",),
+    ),
     Licence("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
     Licence("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Licence("cc-by-nd", "licensed under cc by nd 4 0", ("cc by nd",)),
@@ -64,28 +74,41 @@ def word_hashes(phrase: str) -> np.ndarray:
 
 
 class PhraseIndex:
-    """Phrases as word hashes, each with the places of its rarest words."""
+    """Postings of each phrase's rarest word, so that one look-up of a text's words serves all phrases at once."""
 
-    def __init__(self, phrases: list[str], frequency: dict[int, int], rare_words: int = 2):
+    def __init__(self, phrases: list[str], frequency: dict[int, int]):
         self.phrases = phrases
-        self.words = [word_hashes(p) for p in phrases]
-        self.postings = []
-        for words in self.words:
-            seen = [frequency.get(int(h), 0) for h in words]
-            self.postings.append(sorted(range(len(words)), key=lambda k: (seen[k], k))[:rare_words])
-
-    def starts(self, phrase: int, words: np.ndarray, row_words: np.ndarray) -> np.ndarray:
-        """First words of all places where the phrase stands within one row."""
-        wanted = self.words[phrase]
-        first, *others = self.postings[phrase]
-        start = np.flatnonzero(words == wanted[first]) - first
-        start = start[(start >= 0) & (start + len(wanted) <= len(words))]
-        for place in [*others, *range(len(wanted))]:
-            start = start[words[start + place] == wanted[place]]
-        if len(start):
-            row = np.searchsorted(row_words, start, "right")
-            start = start[row == np.searchsorted(row_words, start + len(wanted) - 1, "right")]
-        return start
+        words = [word_hashes(p) for p in phrases]
+        self.length = np.array([len(w) for w in words], np.int64)
+        self.first = np.cumsum(self.length) - self.length
+        self.words = np.concatenate(words)
+        # Places of a phrase's words, rarest first.
+        by_rarity = [sorted(range(len(w)), key=lambda k: (frequency.get(int(w[k]), 0), k)) for w in words]
+        self.places = np.concatenate([np.array(p, np.int64) for p in by_rarity])
+        rarest = self.words[self.first + self.places[self.first]]
+        self.posted = np.argsort(rarest, kind="stable")
+        self.keys = rarest[self.posted]
+
+    def find(self, words: np.ndarray, row_words: np.ndarray) -> list[np.ndarray]:
+        """Per phrase the first words of all places where it stands within one row, in order."""
+        low, high = np.searchsorted(self.keys, words, "left"), np.searchsorted(self.keys, words, "right")
+        hit = np.flatnonzero(high > low)
+        n = (high - low)[hit]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        phrase = self.posted[np.repeat(low[hit], n) + nth]
+        start = np.repeat(hit, n) - self.places[self.first[phrase]]
+        end = start + self.length[phrase]
+        inside = (start >= 0) & (end <= row_words[-1])
+        inside &= np.searchsorted(row_words, start, "right") == np.searchsorted(row_words, end - 1, "right")
+        phrase, start = phrase[inside], start[inside]
+        for k in range(1, int(self.length.max())):
+            # The next rarest word must stand at its place too; shorter phrases are through.
+            more = k < self.length[phrase]
+            place = self.places[self.first[phrase] + np.where(more, k, 0)]
+            same = words[start + place] == self.words[self.first[phrase] + place]
+            phrase, start = phrase[same], start[same]
+        order = np.lexsort((start, phrase))
+        return np.split(start[order], np.searchsorted(phrase[order], np.arange(1, len(self.phrases))))
 
 
 def licence_word_counts(texts: DataFrame, phrases: list[str]) -> dict[int, int]:
@@ -129,9 +152,8 @@ def scan_licences(
     notice_words = [word_hashes(x.notice) for x in notices]
     # Where each key phrase stands in its notice.
     owners = [n for n, licence in enumerate(notices) for _ in licence.key_phrases]
-    inside = [
-        int(index.starts(len(naming) + k, notice_words[n], np.array([0, len(notice_words[n])]))[0]) for k, n in enumerate(owners)
-    ]
+    in_notices = [index.find(words, np.array([0, len(words)])) for words in notice_words]
+    inside = [int(in_notices[n][len(naming) + k][0]) for k, n in enumerate(owners)]
 
     def alike(words: np.ndarray, notice: np.ndarray, start: int) -> float:
         """Share of the notice's words that stand in the text where the notice would have them."""
@@ -141,7 +163,7 @@ def scan_licences(
     def scan(words: np.ndarray, row_words: np.ndarray) -> tuple[list, list, list, list]:
         rows = len(row_words) - 1
         places, named, labels, score = ([[] for _ in range(rows)] for _ in range(4))
-        found = [index.starts(k, words, row_words) for k in range(len(phrases))]
+        found = index.find(words, row_words)
         for k, label in enumerate(names):
             for start, row in zip(found[k], np.searchsorted(row_words, found[k], "right") - 1):
                 places[row].append({"phrase": phrases[k], "word": int(start - row_words[row])})

@@ -236,6 +236,27 @@ def test_licences(spark):
     assert found[3]["labels"] == [] and found[4]["labels"] == ["cc-by-nc"] and found[5]["n_words"] == 0
 
 
+def test_licence_phrases_stand_where_a_plain_search_finds_them(spark):
+    """Made-up texts of licence words, with phrases that overlap, repeat words and share their rarest one."""
+    naming = {"a b a": "x", "b a": "y", "a": "z", "c b a b": "x", "c b": "w", "under the mit license": "mit"}
+    rng = random.Random(12)
+    words = ["a", "b", "c", "A", "under", "the", "mit", "license", "under the MIT license"]
+    texts = [None, "", "-", "a", *(rng.choice([" ", "-", ". "]).join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(150))]
+    texts.append("c b a b " * 90_000)
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), naming=naming)
+    for r in found.collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low(texts[r["id"]]))
+        joined, places = " ".join(own) + " ", []
+        begins = {0: 0}
+        for k, w in enumerate(own):
+            begins[k + 1] = begins[k] + len(w) + 1
+        for phrase in naming:
+            places += [(k, phrase) for k in range(len(own)) if joined.startswith(phrase + " ", begins[k])]
+        assert r["n_words"] == len(own)
+        assert sorted((p["word"], p["phrase"]) for p in r["places"]) == sorted(places)
+        assert r["named"] == sorted({naming[p] for _, p in places})
+
+
 def test_token_counts_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
