@@ -44,7 +44,9 @@ class LanguageFilter:
     hashes: int
 
     @classmethod
-    def build(cls, languages: list[str], grams: np.ndarray, owner: np.ndarray, slot_bits: int = 20, hashes: int = 3) -> LanguageFilter:
+    def build(cls, languages: list[str], grams: np.ndarray, owner: np.ndarray, slots_each: int = 16, hashes: int = 3) -> LanguageFilter:
+        """``slots_each``: at least so many slots for each n-gram of the language with the most."""
+        slot_bits = int(slots_each * np.bincount(owner, minlength=1).max()).bit_length()
         made = cls(languages, np.zeros((1 << slot_bits, -(-max(1, len(languages)) // 8)), np.uint8), hashes)
         for slot in made._places(grams):
             np.bitwise_or.at(made.slots, (slot, owner // 8), (1 << (owner % 8)).astype(np.uint8))
@@ -113,15 +115,14 @@ def learn_languages(
     text_col: str = "text",
     language_col: str = "lang",
     sample_rows: int = 3000,
-    kept_ngrams: int = 40_000,
     least_share: float = 0.1,
 ) -> LanguageFilter:
     """Build the filter from labelled rows; rows without text or language are passed over.
 
     At most about ``sample_rows`` rows of each language are read, chosen by a hash of their text. Each
-    language keeps its ``kept_ngrams`` most frequent n-grams; one that is less than ``least_share`` times
-    as frequent as in another language counts as a quotation and isn't kept. So what reaches the driver
-    is bounded by the number of languages.
+    language keeps all n-grams that it has more than once there, unless they are less than ``least_share``
+    times as frequent as in another language: those count as quotations. The filter grows with the n-grams
+    kept, which depend on the sample alone and not on the size of the corpus.
     """
     rows = examples.select(F.col(language_col).alias("language"), F.col(text_col).alias("text")).where(
         "language IS NOT NULL AND text IS NOT NULL"
@@ -138,8 +139,6 @@ def learn_languages(
         .where(F.col("share") > 0)
         .withColumn("most", F.max("share").over(by_gram))
         .where(F.col("share") >= least_share * F.col("most"))
-        .withColumn("rank", F.row_number().over(by_language.orderBy(F.desc("share"), "gram")))
-        .where(F.col("rank") <= kept_ngrams)
         .select("language", "gram")
         .toPandas()
     )
