@@ -4,8 +4,8 @@ Documents without any letter go, then all but one of each group of identical and
 documents, then documents that hold benchmark items. Last, the mix says how many words of each
 remaining document to take. Every stage is written and read again before the next begins.
 
-The first stage gives every row a key of its own, and later ones decide and drop by that key. So rows
-may share a ``doc_id`` or have none.
+The first stage gives every row a key of its own, ``row_key``, and later ones decide and drop by that key. So rows
+may share a ``doc_id`` or have none. A column of that name in the documents is replaced.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     whole = F.struct(*(c for c in docs.columns if c != "language")).alias("doc")
     found = identify_languages(docs.select(whole, "text"), learn_languages(docs), id_col="doc")
     readable = found.where("readable").select("id.*", "language")
-    return readable if ROW in docs.columns else readable.withColumn(ROW, F.monotonically_increasing_id())
+    return readable.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
