@@ -38,3 +38,10 @@ def test_rows_are_dropped_one_by_one(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left = [(r["doc_id"], r["size"]) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(left, key=str) == [(1, 40), (2, 41), (None, 42)]
+
+
+def test_first_stage_gives_each_row_a_key_of_its_own(spark):
+    """Also where the documents have a column of that name, here with one value in all rows."""
+    docs = spark.createDataFrame([(1, "abc def", 7, "en"), (1, "abc def", 7, "en"), (3, None, 7, "en")], "doc_id long, text string, row_key long, lang string")
+    kept = corpus_pipeline.keep_languages(spark, docs, "").collect()
+    assert [r["doc_id"] for r in kept] == [1, 1] and len({r["row_key"] for r in kept}) == 2
