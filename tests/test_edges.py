@@ -217,3 +217,14 @@ def test_approximate_profile_stays_close_at_every_size(spark):
     found = {r[0]: r[1] for r in P.key_profile(lines, "ip", approx_rsd=0.01).select(key, name).collect()}
     assert found.pop("-1") == pytest.approx(15001, rel=0.05)
     assert len(found) == 10000 and set(found.values()) == {4}
+
+
+def test_order_measures_send_each_line_once(spark):
+    lines = typed_rows(spark, [
+        {"order_code": "a", "item_pk": f"i{i}", "ts": "2026-01-05 10:00:00", "offer_code": o, "code2_main": None}
+        for i, o in enumerate(["x", "x", "y", None])])
+    measures = M.order_measures(lines)
+    row = measures.first()
+    assert (row["n_offer_code"], row["n_code2_main"]) == (3, 1)
+    plan = measures._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
