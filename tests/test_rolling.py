@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_equal, typed_rows
 from specguard.operators import rolling as RO
+from specguard.plans import queries as Q
 from specguard.plans.features import with_valid_from
+from specguard.plans.training import build_training_set
+from specguard.session import checkpoint_root, discard, stored
 
 
 def _lines(spark):
@@ -41,3 +45,27 @@ def test_lines_are_shuffled_only_to_their_keys(spark):
     plan = _profiles(_lines(spark))._jdf.queryExecution().executedPlan().toString()
     # Busy keys, values, day figures, targets and the days of each key.
     assert plan.count("Exchange hashpartitioning") == 5
+
+
+def test_training_set_leaves_no_copies_behind(spark, small_dir, tmp_path):
+    """Feature rows are worked out in steps; what a step stored goes once the next one has used it."""
+    def copies():
+        return {name for name in os.listdir(checkpoint_root(spark).removeprefix("file:")) if name.startswith("stored-")}
+
+    before, day = copies(), dt.date(2026, 4, 12)
+    features = Q.order_features_daily(spark, small_dir, day, day)
+    assert len(copies() - before) == 1
+    n = features.count()
+    assert build_training_set(features, str(tmp_path / "set")).rows.count() == n > 0
+    assert copies() == before
+
+
+def test_only_stored_tables_are_discarded(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    spark.range(3).write.parquet(path)
+    kept = spark.read.parquet(path)
+    copy = stored(kept)
+    files = [f.removeprefix("file://") for f in copy.inputFiles()]
+    assert stored(copy) is copy and files and all(map(os.path.exists, files))
+    discard(kept, copy)
+    assert kept.count() == 3 and not any(map(os.path.exists, files))
