@@ -1,5 +1,7 @@
 """Model training on the small data: learnable label, fixed seed, save/load round trip."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,20 @@ def test_score_orders_statuses(spark, small_dir):
     assert statuses <= {"scored", "not_found", "no_model"}
     assert s.filter((F.col("status") != "scored") & F.col("probability").isNotNull()).count() == 0
     assert s.groupBy("order_code", "month", "version").count().filter("count > 1").count() == 0
+
+
+def test_requested_models_are_fitted_at_once(spark, small_dir, monkeypatch):
+    """Each fit waits for the others here, so fits that follow each other would end in an error."""
+    variants = [("v0.0.3", "202603"), ("v0.0.3", "202604"), ("v0.0.2", "202604")]
+    together, fitted = threading.Barrier(len(variants), timeout=20), []
+
+    def fit(spark, data_dir, ts, model_type, version, month):
+        together.wait()
+        fitted.append((ts, version, month))
+
+    monkeypatch.setattr(MQ.S, "requested_variants", lambda *_: variants)
+    monkeypatch.setattr(T, "saved_model", lambda *_: None)
+    monkeypatch.setattr(T, "training_set_for_model", lambda spark, data_dir, typed, version, month: f"{version} {month}")
+    monkeypatch.setattr(T, "train_and_save", fit)
+    MQ.train_registered(spark, small_dir, None, None, "lgb")
+    assert sorted(fitted) == sorted((f"{v} {m}", v, m) for v, m in variants)
