@@ -155,6 +155,22 @@ def test_correlation_constant_and_perfect(spark):
     assert got["c"] == 0.0 and abs(got["up"] - 1) < 1e-12 and abs(got["down"] + 1) < 1e-12
 
 
+def test_figures_of_many_features_are_compiled(spark):
+    """Spark doesn't compile an aggregate with too many running values, which then takes several times longer."""
+    names = [f"f_{i}" for i in range(70)]
+    wide = spark.range(9).select((F.col("id") % 2).alias("label"), *[(F.col("id") * (i - 30)).cast("double").alias(n) for i, n in enumerate(names)])
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for figures in (E.fit_minmax_wide(wide, names), E.corr_wide(wide, names)):
+            steps = [x for x in figures._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(" in x]
+            assert steps and all("*(" in x for x in steps)
+        assert {r["feature_name"]: (r["lo"], r["hi"]) for r in E.fit_minmax_wide(wide, names).collect()} == {
+            n: tuple(sorted((0.0, 8.0 * (i - 30)))) for i, n in enumerate(names)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_feature_label_shortest_prefix(spark):
     glossary = spark.createDataFrame([("AFF_COMMISSION", "Aff"), ("AFF_COMMISSION_FEE", "Fee"), ("SALES_APPLICATION", "App")],
                                      "variable string, label string")
