@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_frames_equal, typed_rows
 from specguard.operators import rolling as RO
+from specguard.plans import features as FT
 from specguard.plans import queries as Q
 from specguard.plans.features import with_valid_from
 from specguard.plans.training import build_training_set
@@ -47,6 +48,22 @@ def test_lines_are_shuffled_only_to_their_keys(spark):
     assert plan.count("Exchange hashpartitioning") == 5
 
 
+def test_many_lines_are_worked_out_in_parts(spark, monkeypatch):
+    lines, days, taken = _lines(spark), (dt.date(2026, 1, 20), dt.date(2026, 2, 10)), []
+    usual = FT.order_features_daily(lines, *days).toPandas()
+
+    def profiles(own, *rest):
+        taken.append(own.count())
+        return RO.rolling_profiles(own, *rest)
+
+    monkeypatch.setattr(FT, "rolling_profiles", profiles)
+    monkeypatch.setattr(FT, "LINES_AT_ONCE", 30)
+    assert len(usual) > 20
+    assert_frames_equal(FT.order_features_daily(lines, *days).toPandas(), usual)
+    n = lines.where(F.col("date").between(days[0] - dt.timedelta(days=30), days[1])).count()
+    assert len(taken) > 3 and sum(taken) == 3 * n and min(taken) < n
+
+
 def test_training_set_leaves_no_copies_behind(spark, small_dir, tmp_path):
     """Feature rows are worked out in steps; what a step stored goes once the next one has used it."""
     def copies():
