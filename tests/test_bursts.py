@@ -46,3 +46,15 @@ def test_bursts_do_not_depend_on_how_lines_arrive(spark, small_dir, tmp_path):
     found = found.collect()
     lines = typed_lines(spark.read.schema(NEW_ORDER_LINES_SCHEMA).parquet(source), extra=["received_at"])
     assert len(found) == len(set(found)) and set(map(tuple, found)) == expected(lines.collect())
+
+
+def test_many_files_come_in_a_few_batches(spark, tmp_path):
+    """Lines are made up for the test."""
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    lines = spark.range(0, 12, 1, 12).selectExpr(
+        "concat('o', id) AS order_code", "concat('i', id) AS item_pk", "'p' AS phone_delivery",
+        "format_string('2026-03-01 %02d:00:00', id) AS order_date")
+    lines.write.parquet(source)
+    found = ST.stream_phone_bursts(spark, ST.read_deliveries(spark, source, files_at_once=1), out).collect()
+    assert [(r["phone_delivery"], r["n_orders"], r["n_lines"]) for r in found] == [("p", 12, 12)]
+    assert len(list((tmp_path / "out" / "bursts").glob("batch=*"))) == 4
